@@ -207,3 +207,204 @@ def daily_cleaning_run(spark: SparkSession, folder: str, start: dt.date = dt.dat
     return spark.read.parquet(f"{out}/audit/run_status").select(
         "site", "run_date", "status", "code", "raw_rows", "clean_rows", "rejected_rows", "run_code"
     )
+
+
+# -- attendance and agent states ---------------------------------------------------------
+
+from switchyard.operators import agent_states as _st  # noqa: E402
+from switchyard.operators import attendance as _att  # noqa: E402
+from switchyard.plans.attendance import Attendance, run_timesheet  # noqa: E402
+
+
+def _attendance(spark: SparkSession, folder: str) -> Attendance:
+    return Attendance(Tables(spark, folder))
+
+
+def shift_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return _attendance(spark, folder).windows
+
+
+def collapse_double_scans(spark: SparkSession, folder: str) -> DataFrame:
+    return _attendance(spark, folder).clusters
+
+
+def match_scans_to_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return _attendance(spark, folder).matched
+
+
+def presence_per_shift(spark: SparkSession, folder: str) -> DataFrame:
+    return _attendance(spark, folder).presence
+
+
+def leave_adjusted_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return _attendance(spark, folder).leave
+
+
+def lateness_penalties(spark: SparkSession, folder: str) -> DataFrame:
+    return _attendance(spark, folder).lateness
+
+
+def missing_scan_allowance(spark: SparkSession, folder: str) -> DataFrame:
+    return _att.missing_scans(_attendance(spark, folder).matched)
+
+
+def overtime_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    return _attendance(spark, folder).overtime()
+
+
+def attendance_timesheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole attendance job; returns the written timesheet."""
+    path = run_timesheet(spark, Tables(spark, folder), fresh_output_dir(spark, "attendance_timesheet"))
+    return spark.read.parquet(path).select(
+        "employee_id", "shift_date", "shift_code", "status", "presence_min", "deduct_min", "credit_days"
+    )
+
+
+def attendance_bonus_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    a = _attendance(spark, folder)
+    return _att.bonus_eligibility(a.windows, a.lateness)
+
+
+def invalid_scans(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _att.invalid_scans(t["badge_scans"], t["staff"])
+
+
+def state_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return _attendance(spark, folder).intervals.drop("_rank")
+
+
+def login_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return _attendance(spark, folder).sessions
+
+
+def login_time_in_shift(spark: SparkSession, folder: str) -> DataFrame:
+    return _attendance(spark, folder).login_in_shift
+
+
+def invalid_state_events(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _st.invalid_state_events(t["agent_events"], t["extension_map"])
+
+
+def unbalanced_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    a = _attendance(spark, folder)
+    return _st.unbalanced_sessions(a.windows, a.tables["extension_map"], a.intervals)
+
+
+def state_time_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return _st.state_time_totals(_attendance(spark, folder).intervals)
+
+
+def events_outside_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    a = _attendance(spark, folder)
+    return _st.events_outside_shifts(a.windows, a.tables["extension_map"], a.intervals)
+
+
+# -- KPIs --------------------------------------------------------------------------------
+
+from switchyard.operators import kpi as _kpi  # noqa: E402
+from switchyard.plans.scorecard import Kpis, run_scorecard  # noqa: E402
+
+
+def _kpis(spark: SparkSession, folder: str) -> Kpis:
+    return Kpis(Tables(spark, folder))
+
+
+def agent_day_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return _kpis(spark, folder).facts
+
+
+def kpi_total_calls(spark: SparkSession, folder: str) -> DataFrame:
+    return _kpi.total_calls(_cleaning(spark, folder).clean())
+
+
+def kpi_answer_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return _kpi.answer_rate(_cleaning(spark, folder).clean())
+
+
+def kpi_calls_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return _kpis(spark, folder).agent_rows()["kpi_calls_per_hour"]
+
+
+def kpi_successes_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return _kpis(spark, folder).agent_rows()["kpi_successes_per_hour"]
+
+
+def kpi_close_rate(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _kpi.close_rate(CallCleaning(t).clean(), t["staff"])
+
+
+def kpi_aht(spark: SparkSession, folder: str) -> DataFrame:
+    return _kpi.aht(_cleaning(spark, folder).clean())
+
+
+def kpi_login_rate(spark: SparkSession, folder: str) -> DataFrame:
+    k = _kpis(spark, folder)
+    return _kpi.login_rate(k.facts, k.staff)
+
+
+def kpi_productive_rate(spark: SparkSession, folder: str) -> DataFrame:
+    k = _kpis(spark, folder)
+    return _kpi.productive_rate(k.facts, k.staff)
+
+
+def kpi_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    k = _kpis(spark, folder)
+    return _kpi.occupancy(k.facts, k.staff)
+
+
+def kpi_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
+    a = _attendance(spark, folder)
+    return _kpi.shrinkage(a.windows, a.login_in_shift, a.tables["staff"])
+
+
+def kpi_adherence(spark: SparkSession, folder: str) -> DataFrame:
+    a = _attendance(spark, folder)
+    return _kpi.adherence(a.windows, a.login_in_shift, a.leave, a.tables["staff"])
+
+
+def kpi_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    a = _attendance(spark, folder)
+    return _kpi.late_arrivals(a.windows, a.lateness, a.tables["staff"])
+
+
+def kpi_unexcused_absence(spark: SparkSession, folder: str) -> DataFrame:
+    a = _attendance(spark, folder)
+    return _kpi.unexcused_absence(a.windows, a.matched, a.login_in_shift, a.tables["leave_requests"], a.tables["staff"])
+
+
+def kpi_overtime_hours(spark: SparkSession, folder: str) -> DataFrame:
+    a = _attendance(spark, folder)
+    return _kpi.overtime_hours(a.overtime(), a.tables["staff"])
+
+
+def kpi_presence_gap(spark: SparkSession, folder: str) -> DataFrame:
+    a = _attendance(spark, folder)
+    return _kpi.presence_gap(a.presence, a.login_in_shift)
+
+
+def kpi_wasted_hours(spark: SparkSession, folder: str) -> DataFrame:
+    a = _attendance(spark, folder)
+    return _kpi.wasted_hours(a.presence, a.login_in_shift, a.tables["staff"])
+
+
+def kpi_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return _kpis(spark, folder).rollup().select(
+        "metric", "level", "project", "team", "employee_id", "numerator", "denominator", "value"
+    )
+
+
+def kpi_grades(spark: SparkSession, folder: str) -> DataFrame:
+    return _kpi.grade_rows(_kpis(spark, folder).rollup())
+
+
+def agent_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return _kpis(spark, folder).ranking().select("metric", "project", "employee_id", "value", "position")
+
+
+def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole KPI job; returns the written scorecard."""
+    path = run_scorecard(spark, Tables(spark, folder), fresh_output_dir(spark, "kpi_scorecard"))
+    return spark.read.parquet(path).select("metric", "project", "numerator", "denominator", "value", "band")

@@ -27,6 +27,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "switc
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -59,3 +60,13 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused output folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into a fresh Parquet table under the shared work
+    folder and continue from that table. Lineage is cut, later steps neither
+    recompute nor re-plan it, and a lost executor loses nothing. (A plain
+    ``checkpoint()`` would compute an unpersisted frame twice.)"""
+    path = fresh_output_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
