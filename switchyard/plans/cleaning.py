@@ -44,9 +44,14 @@ class CallCleaning:
                  call_log: DataFrame | None = None):
         self.tables = tables
         self.rules = rules
-        self.lookups = lookups or load_lookups(tables)
+        self._lookups = lookups
         self.raw = raw_calls(tables["call_log"] if call_log is None else call_log)
 
+    @cached_property
+    def lookups(self) -> Lookups:
+        """Validated lookups, loaded on first use (deduplication needs none)."""
+        return self._lookups or load_lookups(self.tables)
+
     @cached_property
     def dedup(self) -> Deduplication:
         return Deduplication(self.raw)

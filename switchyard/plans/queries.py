@@ -408,3 +408,121 @@ def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The whole KPI job; returns the written scorecard."""
     path = run_scorecard(spark, Tables(spark, folder), fresh_output_dir(spark, "kpi_scorecard"))
     return spark.read.parquet(path).select("metric", "project", "numerator", "denominator", "value", "band")
+
+
+# -- privacy -----------------------------------------------------------------------------
+
+from switchyard.functions import pii as _pii  # noqa: E402
+from switchyard.functions.text import is_blank as _is_blank  # noqa: E402
+from switchyard.operators import privacy as _privacy  # noqa: E402
+from switchyard.plans.anonymisation import run_anonymisation, secret_of  # noqa: E402
+
+
+def _staff_names(t: Tables) -> tuple[DataFrame, DataFrame]:
+    staff = t["staff"]
+    aliases = _privacy.alias_map(staff)
+    return aliases, _privacy.known_names(staff, aliases)
+
+
+def scrub_documents(spark: SparkSession, folder: str) -> DataFrame:
+    docs = Tables(spark, folder)["documents"]
+    return _privacy.scrub_texts(docs, "text", None, "text_out").select("doc_id", "text_out", "hits")
+
+
+def scrub_call_notes(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    _, names = _staff_names(t)
+    calls = t["call_log"].select("batch_id", "src_row", "note")
+    return _privacy.scrub_texts(calls, "note", names, "note_out").select("batch_id", "src_row", "note_out", "hits")
+
+
+def pii_scan_hits(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    _, names = _staff_names(t)
+    calls = _privacy.scrub_texts(t["call_log"].select("note"), "note", names, "note_out")
+    dets = _privacy.profile_and_hits_detectors()
+    sums = calls.agg(*[F.coalesce(F.sum(f"hits_{d}"), F.lit(0)).cast("bigint").alias(d) for d in dets])
+    return sums.unpivot([], list(dets), "detector", "hits")
+
+
+def tokenize_ids(spark: SparkSession, folder: str) -> DataFrame:
+    staff = Tables(spark, folder)["staff"]
+    secret = secret_of(spark)
+    return staff.select(
+        "employee_id",
+        _pii.token(F.col("employee_id"), secret, "NV").alias("employee_token"),
+        _pii.token(F.col("agent_id"), secret, "EXT").alias("agent_token"),
+    )
+
+
+def pseudonymize_names(spark: SparkSession, folder: str) -> DataFrame:
+    staff = Tables(spark, folder)["staff"]
+    return _privacy.pseudonymize(staff, _privacy.alias_map(staff)).select("employee_id", "full_name", "alias")
+
+
+def alias_map_update(spark: SparkSession, folder: str, saved_before: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Save a map of the staff hired before ``saved_before``, then merge all
+    staff into it; both maps are written before use."""
+    staff = Tables(spark, folder)["staff"]
+    out = fresh_output_dir(spark, "alias_map_update")
+    _privacy.alias_map(staff.filter(F.col("hire_date") < F.lit(saved_before))).write.parquet(f"{out}/saved")
+    saved = spark.read.parquet(f"{out}/saved")
+    _privacy.update_alias_map(saved, staff).write.parquet(f"{out}/updated")
+    return spark.read.parquet(f"{out}/updated").select("prefix", "key", "alias", "spelling", "is_new")
+
+
+def mask_phones(spark: SparkSession, folder: str, keep_last: int = 3) -> DataFrame:
+    staff = Tables(spark, folder)["staff"]
+    return staff.select("employee_id", _pii.mask(F.col("phone"), keep_last).alias("phone_masked"))
+
+
+def generalize_dates(spark: SparkSession, folder: str) -> DataFrame:
+    staff = Tables(spark, folder)["staff"]
+    return staff.select(
+        "employee_id",
+        F.date_format("hire_date", "yyyy-MM").alias("hire_month"),
+        _pii.generalize_date_text(F.col("birth_date"), "yyyy").alias("birth_year"),
+    )
+
+
+def replace_known_names(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    _, names = _staff_names(t)
+    req = t["leave_requests"].select("employee_id", "shift_date", "kind", "note")
+    return _privacy.with_names_replaced(req, "note", names, "note_out", "names_replaced")
+
+
+PROFILE_ORDER = {
+    "call_log": ["batch_id", "src_row"],
+    "staff": ["employee_id"],
+    "leave_requests": ["employee_id", "shift_date", "kind", "submitted_at"],
+}
+
+
+def pii_column_profile(spark: SparkSession, folder: str, sample: int = 2000) -> DataFrame:
+    t = Tables(spark, folder)
+    parts = [_privacy.column_profile(t[name], name, order, sample) for name, order in PROFILE_ORDER.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def suggest_pii_policy(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    cols = [(name, i, c) for i, name in enumerate(PROFILE_ORDER) for c in t[name].columns]
+    columns = spark.createDataFrame(cols, "source_table string, table_order int, column_name string")
+    return _privacy.suggest_policy(columns, pii_column_profile(spark, folder))
+
+
+def anonymize_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole anonymisation job; returns the written anonymised staff."""
+    paths = run_anonymisation(spark, Tables(spark, folder), fresh_output_dir(spark, "anonymize_tables"), secret_of(spark))
+    return spark.read.parquet(paths["staff"]).select(
+        "employee_id", "full_name", "agent_id", "team", "project", "hire_date", "contract", "phone", "email", "birth_date"
+    )
+
+
+def pii_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    paths = run_anonymisation(spark, Tables(spark, folder), fresh_output_dir(spark, "pii_change_report"), secret_of(spark))
+    return spark.read.parquet(paths["change_report"]).select("source_table", "column_name", "method", "n_rows", "changed")
