@@ -192,9 +192,10 @@ def agent_call_volume(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     The shared seat is one hot key; partial aggregation absorbs it."""
     return (
         clean.filter(~F.col("is_transfer") & F.col("shift_date").isNotNull() & (F.col("agent_id") != ""))
-        .groupBy("shift_date", "agent_id")
+        # The employee is fixed by the extension, so grouping on it too keeps a
+        # hash aggregate (a string max would force a sort-based one).
+        .groupBy("shift_date", "agent_id", "employee_id")
         .agg(
-            F.max("employee_id").alias("employee_id"),
             F.count(F.lit(1)).alias("originals"),
             F.count_if(F.col("status").isin(*rules.connected_statuses)).alias("connected"),
             F.coalesce(F.sum(F.when(F.col("aht_eligible"), _handle())), F.lit(0)).cast("bigint").alias("handle_s"),

@@ -290,6 +290,9 @@ def project_clean(tagged: DataFrame) -> DataFrame:
 # -- deduplication (QT-01) ----------------------------------------------------------
 
 RAW_COMPARE_COLUMNS = CALL_LOG_COLUMNS[1:]
+# Repeated-ID groups up to this many rows are collected by the size check itself
+# and shipped from there; larger tables are recomputed inside the join.
+COLLECT_ROW_LIMIT = 200_000
 
 
 def duplicate_groups(call_log: DataFrame) -> DataFrame:
@@ -319,7 +322,15 @@ class Deduplication:
 
     def __init__(self, call_log: DataFrame):
         groups = duplicate_groups(call_log)
-        self.small = groups.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+        spark = call_log.sparkSession
+        sample = groups.limit(COLLECT_ROW_LIMIT + 1).collect()
+        if len(sample) <= COLLECT_ROW_LIMIT:
+            # The whole (small) table is already here: broadcast it as is
+            # instead of computing it a second time inside the join.
+            groups = spark.createDataFrame(sample, "batch_id string, call_id string, kept_src_row bigint")
+            self.small = True
+        else:
+            self.small = groups.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
         self.marked = call_log.join(F.broadcast(groups) if self.small else groups, ["batch_id", "call_id"], "left")
 
     def kept(self) -> DataFrame:

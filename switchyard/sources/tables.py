@@ -4,9 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables that grow with the business; when one arrives in fewer splits than the
-# session has cores (a single row group, say) it is spread round-robin first.
-FACT_TABLES = frozenset({"call_log", "agent_events", "badge_scans", "documents"})
+# Tables that grow with the business, with the columns that spread them evenly;
+# when one arrives in fewer splits than the session has cores (a single row
+# group, say) it is hash-partitioned on them first. Hashing, unlike round-robin,
+# needs no sort to stay deterministic when a task is retried.
+FACT_TABLES = {
+    "call_log": ("batch_id", "src_row"),
+    "agent_events": ("agent_id", "ts", "state"),
+    "badge_scans": ("employee_id", "scanned_at"),
+    "documents": ("doc_id",),
+}
 
 CALL_LOG_COLUMNS = (
     "call_id", "started_at", "direction", "agent_raw", "queue", "project", "customer_id",
@@ -26,7 +33,7 @@ class Tables:
         if name not in self._cache:
             df = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
             if name in FACT_TABLES:
-                df = spread(df)
+                df = spread(df, FACT_TABLES[name])
             self._cache[name] = df
         return self._cache[name]
 
@@ -34,8 +41,25 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when its scan yields fewer
-    partitions; a large input already has enough splits and is left alone."""
+# Largest input (planner estimate of its files) that is spread and kept.
+SPREAD_BYTE_LIMIT = 2 * 1024 ** 3
+
+
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Spread a small input that arrives in fewer splits than the session has
+    cores, so that per-row work runs on every core.
+
+    The rows are hash-partitioned on ``keys`` and kept (memory, then disk).
+    Keeping matters: without it the optimiser pushes row filters below the
+    exchange, back into the single scan task. Identical plans share one
+    cached copy per session. Inputs with enough splits, or larger than
+    :data:`SPREAD_BYTE_LIMIT`, are returned unchanged.
+    """
+    from pyspark import StorageLevel
+
+    from switchyard.sources.lookups import planned_bytes
+
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores or planned_bytes(df) > SPREAD_BYTE_LIMIT:
+        return df
+    return df.repartition(cores, *keys).persist(StorageLevel.MEMORY_AND_DISK)
