@@ -225,12 +225,12 @@ def events_outside_shifts(windows: DataFrame, extension_map: DataFrame, interval
         extension_map.filter(F.col("employee_id").isNotNull()).select("agent_id", "employee_id")
     )
     ev = intervals.join(ext, "agent_id", "inner").select("agent_id", "employee_id", "start_ts", "state", "_rank", "reason")
-    near = _events_near_windows(windows, extension_map, intervals, rules).select(
-        "agent_id", "start_ts", "state", "_rank", "reason"
-    ).distinct().withColumn("_near", F.lit(True))
-    keys = ["agent_id", "start_ts", "state", "_rank"]
+    keys = ["agent_id", "employee_id", "start_ts", "state", "_rank", "reason"]
+    near = _events_near_windows(windows, extension_map, intervals, rules).select(*keys).distinct().withColumn(
+        "_near", F.lit(True)
+    )
     return (
-        ev.join(near.drop("reason"), keys, "left")
-        .filter(F.col("_near").isNull())
-        .select("agent_id", "employee_id", "start_ts", "state")
+        ev.alias("ev").join(near.alias("nr"), [F.col(f"ev.{k}").eqNullSafe(F.col(f"nr.{k}")) for k in keys], "left")
+        .filter(F.col("nr._near").isNull())
+        .select("ev.agent_id", "ev.employee_id", "ev.start_ts", "ev.state")
     )

@@ -307,12 +307,12 @@ from switchyard.operators import kpi as _kpi  # noqa: E402
 from switchyard.plans.scorecard import Kpis, run_scorecard  # noqa: E402
 
 
-def _kpis(spark: SparkSession, folder: str) -> Kpis:
-    return Kpis(Tables(spark, folder))
+def _kpis(spark: SparkSession, folder: str, shared: bool = True) -> Kpis:
+    return Kpis(Tables(spark, folder), shared=shared)
 
 
 def agent_day_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return _kpis(spark, folder).facts
+    return _kpis(spark, folder, shared=False).facts
 
 
 def kpi_total_calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,11 +324,13 @@ def kpi_answer_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_calls_per_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return _kpis(spark, folder).agent_rows()["kpi_calls_per_hour"]
+    k = _kpis(spark, folder, shared=False)
+    return _kpi.calls_per_hour(k.facts, k.staff)
 
 
 def kpi_successes_per_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return _kpis(spark, folder).agent_rows()["kpi_successes_per_hour"]
+    k = _kpis(spark, folder, shared=False)
+    return _kpi.successes_per_hour(k.facts, k.staff)
 
 
 def kpi_close_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,17 +343,17 @@ def kpi_aht(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_login_rate(spark: SparkSession, folder: str) -> DataFrame:
-    k = _kpis(spark, folder)
+    k = _kpis(spark, folder, shared=False)
     return _kpi.login_rate(k.facts, k.staff)
 
 
 def kpi_productive_rate(spark: SparkSession, folder: str) -> DataFrame:
-    k = _kpis(spark, folder)
+    k = _kpis(spark, folder, shared=False)
     return _kpi.productive_rate(k.facts, k.staff)
 
 
 def kpi_occupancy(spark: SparkSession, folder: str) -> DataFrame:
-    k = _kpis(spark, folder)
+    k = _kpis(spark, folder, shared=False)
     return _kpi.occupancy(k.facts, k.staff)
 
 
