@@ -20,5 +20,7 @@ def whole_number(col: Column | str) -> Column:
     s = strip_ws(raw)
     v = s.try_cast("double")
     general = F.when(s.rlike(DECIMAL_TEXT) & (v % 1 == 0), v.try_cast("bigint"))
-    # Fast path for the common case: plain ASCII digits, no sign or spaces.
-    return F.when(raw.rlike(r"\A[0-9]{1,18}\z"), raw.cast("bigint")).otherwise(general)
+    # Fast path for the common case: text that is exactly the canonical form of
+    # a long (no sign, spaces or leading zeros) needs no pattern matching.
+    fast = raw.try_cast("bigint")
+    return F.when(fast.cast("string") == raw, fast).otherwise(general)

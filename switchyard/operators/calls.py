@@ -53,6 +53,14 @@ def _flag(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
+def tokens(pairs) -> Column:
+    """An array of the tokens whose condition holds, in the given order. Built
+    from conditional one-element arrays so that it stays in generated code
+    (``array_compact`` and lambdas are interpreted)."""
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(F.coalesce(c, F.lit(False)), F.array(F.lit(t))).otherwise(empty) for c, t in pairs])
+
+
 def _any(conditions: list[Column]) -> Column:
     out = conditions[0]
     for c in conditions[1:]:
@@ -141,19 +149,17 @@ def with_agent(df: DataFrame, lookups: Lookups, rules: Rules = DEFAULT_RULES) ->
     df = df.join(lookups.extensions, F.col("agent_id") == F.col("map_agent_id"), "left")
     emp = F.coalesce(F.col("map_employee_id"), F.lit(""))
     agent = F.col("agent_id")
-    tokens = F.array_compact(
-        F.array(
-            F.when((F.col("agent_raw") != "") & (F.col("agent_raw") != agent), F.lit("QT-08:DINH_DANG")),
-            F.when((emp != "") & ~_flag(F.col("map_link_status") == rules.matched_link), F.lit("QT-08:NOI_DE_XUAT")),
-            F.when((agent != "") & (emp == ""), F.lit("QT-08:NGOAI_DS")),
-            F.when((agent == "") & (F.col("status") == rules.abandoned_status), F.lit("QT-09:HOP_LE")),
-            F.when((agent == "") & (F.col("status") != rules.abandoned_status), F.lit("QT-09:GAN_CO")),
-        )
-    )
+    agent_tokens = tokens([
+        ((F.col("agent_raw") != "") & (F.col("agent_raw") != agent), "QT-08:DINH_DANG"),
+        ((emp != "") & ~_flag(F.col("map_link_status") == rules.matched_link), "QT-08:NOI_DE_XUAT"),
+        ((agent != "") & (emp == ""), "QT-08:NGOAI_DS"),
+        ((agent == "") & (F.col("status") == rules.abandoned_status), "QT-09:HOP_LE"),
+        ((agent == "") & (F.col("status") != rules.abandoned_status), "QT-09:GAN_CO"),
+    ])
     return df.withColumns(
         {
             "employee_id": emp,
-            "agent_tokens": tokens,
+            "agent_tokens": agent_tokens,
             "unknown_agent": (agent != "") & F.col("map_agent_id").isNull(),
             "link_status": F.col("map_link_status"),
         }
@@ -210,9 +216,9 @@ def with_campaign(df: DataFrame, lookups: Lookups, rules: Rules = DEFAULT_RULES)
     ).drop("dir_direction", "dir_queue", "dir_project", "dir_statuses", "prj_project", "open_s", "close_s", "days")
 
 
-def with_checks(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The twelve checks without a repair rule, as an ordered array of names."""
-    conditions = (
+def check_conditions(rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """The twelve checks without a repair rule, in report order."""
+    return [
         ~F.col("call_id").rlike(rules.call_id_pattern),
         F.col("local_ts").isNull(),
         F.col("unknown_direction"),
@@ -225,28 +231,21 @@ def with_checks(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.col("talk_not_connected"),
         F.col("unknown_agent"),
         F.col("unmapped"),
-    )
-    return df.withColumn(
-        "checks",
-        F.array_compact(F.array(*[F.when(c, F.lit(n)) for c, n in zip(conditions, CHECK_NAMES)])),
-    )
+    ]
+
+
+def with_checks(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The twelve checks as booleans ``_chk_<i>`` and as an ordered array of names."""
+    df = df.withColumns({f"_chk_{i}": c for i, c in enumerate(check_conditions(rules))})
+    return df.withColumn("checks", tokens([(F.col(f"_chk_{i}"), n) for i, n in enumerate(CHECK_NAMES)]))
 
 
 def with_rules(df: DataFrame) -> DataFrame:
     """The rule trail: fired tokens in the fixed order QT-02 … QT-10, then checks."""
-    head = F.array_compact(
-        F.array(
-            F.when(F.col("is_utc"), F.lit("QT-02")),
-            F.when(F.col("is_transfer"), F.lit("QT-03")),
-            F.when(F.col("zero_talk"), F.lit("QT-04")),
-            F.when(F.col("negative"), F.lit("QT-05")),
-            F.when(F.col("stuck"), F.lit("QT-06")),
-            F.when(F.col("qt07"), F.lit("QT-07")),
-        )
-    )
-    tail = F.array_compact(F.array(F.when(F.col("qt10"), F.lit("QT-10"))))
-    checks = F.transform(F.col("checks"), lambda n: F.concat(F.lit(CHECK_PREFIX), n))
-    return df.withColumn("rules", F.concat(head, F.col("agent_tokens"), tail, checks))
+    head = [(F.col("is_utc"), "QT-02"), (F.col("is_transfer"), "QT-03"), (F.col("zero_talk"), "QT-04"),
+            (F.col("negative"), "QT-05"), (F.col("stuck"), "QT-06"), (F.col("qt07"), "QT-07")]
+    tail = [(F.col("qt10"), "QT-10")] + [(F.col(f"_chk_{i}"), CHECK_PREFIX + n) for i, n in enumerate(CHECK_NAMES)]
+    return df.withColumn("rules", F.concat(tokens(head), F.col("agent_tokens"), tokens(tail)))
 
 
 def with_transfer(df: DataFrame) -> DataFrame:
