@@ -9,6 +9,8 @@ continue, never renumber.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -125,7 +127,11 @@ def with_names_replaced(df: DataFrame, text_col: str, names: DataFrame, out: str
             return df.withColumns({out: text, count: F.lit(0).cast("bigint")})
         arr = F.array(*[F.struct(F.lit(r["name"]).alias("n"), F.lit(r["alias"]).alias("a")) for r in listed])
         res = _apply_names(text, arr)
-        df = df.withColumn("_nr", F.when(text.isNull() | (text == ""), F.struct(text.alias("t"), F.lit(0).cast("bigint").alias("c"))).otherwise(res))
+        # One generated-code match over all names spares the (interpreted) fold
+        # for the many texts that contain none of them.
+        any_name = "|".join(re.escape(r["name"]) for r in listed)
+        untouched = F.struct(text.alias("t"), F.lit(0).cast("bigint").alias("c"))
+        df = df.withColumn("_nr", F.when(F.coalesce(text.rlike(any_name), F.lit(False)), res).otherwise(untouched))
         return df.withColumns({out: F.col("_nr.t"), count: F.col("_nr.c")}).drop("_nr")
     texts = df.select(text.alias("_text")).filter(F.length("_text") >= MIN_NAME_CHARS).distinct()
     grams = texts.select("_text", F.explode(F.sequence(F.lit(1), F.length("_text") - MIN_NAME_CHARS + 1)).alias("_p")).select(

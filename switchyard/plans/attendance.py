@@ -19,8 +19,9 @@ class Attendance:
     """Attendance and agent-state frames over one folder of tables, built lazily."""
 
     def __init__(self, tables: Tables, rules: Rules = DEFAULT_RULES, shared: bool = False):
-        """With ``shared`` the frames that several outputs reuse are computed
-        once and checkpointed (see :func:`switchyard.session.materialize`)."""
+        """With ``shared`` the login time in shifts, which several outputs reuse
+        and which is the costliest attendance frame, is computed once and
+        written (see :func:`switchyard.session.materialize`)."""
         self.tables = tables
         self.rules = rules
         self.shared = shared
@@ -30,7 +31,7 @@ class Attendance:
 
     @cached_property
     def windows(self) -> DataFrame:
-        return self._keep(att.shift_windows(self.tables["shift_roster"], self.tables["work_shifts"]))
+        return att.shift_windows(self.tables["shift_roster"], self.tables["work_shifts"])
 
     @cached_property
     def clusters(self) -> DataFrame:
@@ -38,7 +39,7 @@ class Attendance:
 
     @cached_property
     def matched(self) -> DataFrame:
-        return self._keep(att.match_scans(self.windows, self.clusters, self.rules))
+        return att.match_scans(self.windows, self.clusters, self.rules)
 
     @cached_property
     def leave(self) -> DataFrame:
@@ -46,7 +47,7 @@ class Attendance:
 
     @cached_property
     def presence(self) -> DataFrame:
-        return self._keep(att.presence_per_shift(self.windows, self.matched, self.tables["leave_requests"]))
+        return att.presence_per_shift(self.windows, self.matched, self.tables["leave_requests"])
 
     @cached_property
     def lateness(self) -> DataFrame:
@@ -63,7 +64,7 @@ class Attendance:
 
     @cached_property
     def intervals(self) -> DataFrame:
-        return self._keep(st.state_intervals(self.tables["agent_events"]))
+        return st.state_intervals(self.tables["agent_events"])
 
     @cached_property
     def sessions(self) -> DataFrame:
