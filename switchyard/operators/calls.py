@@ -328,8 +328,10 @@ class Deduplication:
             # instead of computing it a second time inside the join.
             groups = spark.createDataFrame(sample, "batch_id string, call_id string, kept_src_row bigint")
             self.small = True
+            self.batches_with_duplicates = {r["batch_id"] for r in sample}
         else:
             self.small = groups.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+            self.batches_with_duplicates = None
         self.marked = call_log.join(F.broadcast(groups) if self.small else groups, ["batch_id", "call_id"], "left")
 
     def kept(self) -> DataFrame:

@@ -24,7 +24,7 @@ from switchyard.operators.calls import (
     raw_calls,
     tag_calls,
 )
-from switchyard.sources.lookups import Lookups, load_lookups
+from switchyard.sources.lookups import Lookups, broadcast_if_small, load_lookups
 from switchyard.sources.tables import Tables
 
 CLEAN_SCHEMA = (
@@ -34,6 +34,9 @@ CLEAN_SCHEMA = (
     "is_stuck boolean, aht_eligible boolean, rules array<string>, shift_date date"
 )
 REJECTED_COLUMNS = ("batch_id", "src_row", *CALL_LOG_COLUMNS)
+# Most batches (files) of one run listed by name; beyond this the run's batches
+# are matched by a semi-join instead.
+BATCH_LIST_LIMIT = 100_000
 REJECTED_SCHEMA = "src_row bigint, " + ", ".join(f"{c} string" for c in CALL_LOG_COLUMNS) + ", batch_id string"
 
 
@@ -102,25 +105,41 @@ def run_cleaning(spark: SparkSession, tables: Tables, out_dir: str, rules: Rules
     paths = {k: f"{out_dir.rstrip('/')}/{k}" for k in ("clean", "rejected", "audit/control_totals",
                                                         "audit/rule_hit_counts", "audit/unruled_examples")}
     _write_partitions(job.clean(), paths["clean"])
-    clean = spark.read.schema(CLEAN_SCHEMA).parquet(paths["clean"])
-    batches = {r[0] for r in job.raw.select("batch_id").distinct().collect()}
     rejected = job.rejected().select(*REJECTED_COLUMNS)
     _write_partitions(rejected, paths["rejected"])
+    batch_df = job.raw.select("batch_id").distinct()
+    listed = [r[0] for r in batch_df.limit(BATCH_LIST_LIMIT + 1).collect()]
+    if len(listed) <= BATCH_LIST_LIMIT:
+        # A bounded list prunes the partitions read back below.
+        def in_run(df: DataFrame) -> DataFrame:
+            return df.filter(F.col("batch_id").isin(*listed))
+    else:
+        # Very many files: keep the run's batches a DataFrame and semi-join.
+        side = broadcast_if_small(batch_df)
+
+        def in_run(df: DataFrame) -> DataFrame:
+            return df.join(side, "batch_id", "left_semi")
     written = spark.read.schema(REJECTED_SCHEMA).parquet(paths["rejected"])
-    with_rejects = {r[0] for r in written.select("batch_id").distinct().collect()}
-    fresh = {r[0] for r in rejected.select("batch_id").distinct().collect()}
-    for b in sorted((with_rejects & batches) - fresh):
-        # Replace the stale partition with an empty one of the same schema.
+    fresh = job.dedup.batches_with_duplicates
+    stale = in_run(written.select("batch_id").distinct())
+    if fresh is None:
+        fresh_df = job.dedup.marked.filter(F.col("src_row") > F.col("kept_src_row")).select("batch_id").distinct()
+        stale = stale.join(fresh_df, "batch_id", "left_anti")
+    elif fresh:
+        stale = stale.filter(~F.col("batch_id").isin(*fresh))
+    # Batches of this run that now have no removed rows but kept old ones:
+    # usually none, and at most one row per such batch reaches the driver.
+    for row in stale.collect():
         spark.createDataFrame([], written.drop("batch_id").schema).write.mode("overwrite").parquet(
-            f"{paths['rejected']}/batch_id={b}"
+            f"{paths['rejected']}/batch_id={row[0]}"
         )
-    rejected = spark.read.schema(REJECTED_SCHEMA).parquet(paths["rejected"]).filter(F.col("batch_id").isin(*batches))
-    in_run = clean.filter(F.col("batch_id").isin(*batches))
+    rejected = in_run(spark.read.schema(REJECTED_SCHEMA).parquet(paths["rejected"]))
+    clean_in_run = in_run(spark.read.schema(CLEAN_SCHEMA).parquet(paths["clean"]))
     version = F.lit(rules.version).alias("rule_version")
-    totals = audit.control_totals(job.raw_counts(), in_run, rejected)
+    totals = audit.control_totals(job.raw_counts(), clean_in_run, rejected)
     _write_partitions(totals.select("*", version), paths["audit/control_totals"])
-    _write_partitions(audit.rule_hit_counts(in_run, rejected).select("*", version), paths["audit/rule_hit_counts"])
-    _write_partitions(audit.unruled_examples(in_run).select("*", version), paths["audit/unruled_examples"])
+    _write_partitions(audit.rule_hit_counts(clean_in_run, rejected).select("*", version), paths["audit/rule_hit_counts"])
+    _write_partitions(audit.unruled_examples(clean_in_run).select("*", version), paths["audit/unruled_examples"])
     return paths
 
 
