@@ -128,7 +128,7 @@ def run_cleaning(spark: SparkSession, tables: Tables, out_dir: str, rules: Rules
     elif fresh:
         stale = stale.filter(~F.col("batch_id").isin(*fresh))
     # Batches of this run that now have no removed rows but kept old ones:
-    # usually none, and at most one row per such batch reaches the driver.
+    # usually none, and at most one row per such batch reaches Spark's driver.
     for row in stale.collect():
         spark.createDataFrame([], written.drop("batch_id").schema).write.mode("overwrite").parquet(
             f"{paths['rejected']}/batch_id={row[0]}"

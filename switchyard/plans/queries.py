@@ -26,6 +26,14 @@ from switchyard.operators.calls import (
     raw_calls,
 )
 from switchyard.plans.cleaning import CLEAN_SCHEMA, CallCleaning, run_cleaning, run_days
+from switchyard.operators import agent_states as _st
+from switchyard.operators import attendance as _att
+from switchyard.plans.attendance import Attendance, run_timesheet
+from switchyard.operators import kpi as _kpi
+from switchyard.plans.scorecard import Kpis, run_scorecard
+from switchyard.functions import pii as _pii
+from switchyard.operators import privacy as _privacy
+from switchyard.plans.anonymisation import run_anonymisation, secret_of
 from switchyard.session import fresh_output_dir
 from switchyard.sources.lookups import load_lookups, operating_calendar, repeated_lookup_keys
 from switchyard.sources.tables import Tables
@@ -211,9 +219,6 @@ def daily_cleaning_run(spark: SparkSession, folder: str, start: dt.date = dt.dat
 
 # -- attendance and agent states ---------------------------------------------------------
 
-from switchyard.operators import agent_states as _st  # noqa: E402
-from switchyard.operators import attendance as _att  # noqa: E402
-from switchyard.plans.attendance import Attendance, run_timesheet  # noqa: E402
 
 
 def _attendance(spark: SparkSession, folder: str) -> Attendance:
@@ -303,8 +308,6 @@ def events_outside_shifts(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- KPIs --------------------------------------------------------------------------------
 
-from switchyard.operators import kpi as _kpi  # noqa: E402
-from switchyard.plans.scorecard import Kpis, run_scorecard  # noqa: E402
 
 
 def _kpis(spark: SparkSession, folder: str, shared: bool = True) -> Kpis:
@@ -414,10 +417,6 @@ def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- privacy -----------------------------------------------------------------------------
 
-from switchyard.functions import pii as _pii  # noqa: E402
-from switchyard.functions.text import is_blank as _is_blank  # noqa: E402
-from switchyard.operators import privacy as _privacy  # noqa: E402
-from switchyard.plans.anonymisation import run_anonymisation, secret_of  # noqa: E402
 
 
 def _staff_names(t: Tables) -> tuple[DataFrame, DataFrame]:

@@ -16,7 +16,7 @@ from switchyard.sources.tables import CALL_LOG_COLUMNS
 
 
 class MissingColumnsError(ValueError):
-    """The input lacks columns that the cleaning contract requires."""
+    """The input lacks columns that the cleaning requires."""
 
 
 def require_columns(df: DataFrame, required=CALL_LOG_COLUMNS) -> DataFrame:

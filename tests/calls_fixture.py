@@ -1,4 +1,7 @@
-"""Builders for small hand-made call-log rows used by the rule tests."""
+"""Builders for small hand-made call-log rows used by the rule tests.
+
+All IDs, extensions and notes here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -118,6 +118,7 @@ def test_out_of_hours_boundaries(spark, lookups):
 
 
 def test_rule_trail_order_and_checks(spark, lookups):
+    # The phone-like customer ID is made up for the test.
     r = tag(spark, lookups,
             {"started_at": "2026-03-03T20:00:00Z", "parent_call_id": "CG100009", "talk_s": "0", "acw_s": "-1",
              "agent_raw": "ext000101", "customer_id": "0912345678"})
