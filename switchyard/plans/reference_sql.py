@@ -358,6 +358,71 @@ MASK_PHONES = f"""SELECT employee_id, CASE WHEN phone IS NULL OR {_strip('phone'
   ELSE repeat('*', length(regexp_replace(phone, '{WS_CLASS}', '', 'g')) - 3) || right(regexp_replace(phone, '{WS_CLASS}', '', 'g'), 3) END
   AS phone_masked FROM staff"""
 
+IDENTITY_COVERAGE = f"""WITH sp AS (
+  SELECT coalesce(agent_raw, '') AS spelling, count(*) AS calls, 0 AS state_events FROM call_log GROUP BY 1
+  UNION ALL SELECT coalesce(agent_id, ''), 0, count(*) FROM agent_events GROUP BY 1),
+agg AS (SELECT spelling, sum(calls) AS calls, sum(state_events) AS state_events FROM sp GROUP BY spelling),
+k AS (SELECT *, upper(regexp_replace(spelling, '{WS_CLASS}', '', 'g')) AS agent_id FROM agg),
+sc AS (SELECT employee_id, count(*) AS n FROM badge_scans GROUP BY employee_id)
+SELECT k.spelling, k.agent_id, e.employee_id, e.link_status, CAST(k.calls AS BIGINT) AS calls,
+  CAST(k.state_events AS BIGINT) AS state_events,
+  CASE WHEN k.spelling = k.agent_id THEN coalesce(sc.n, 0) END AS scans
+FROM k LEFT JOIN extension_map e ON k.agent_id = e.agent_id LEFT JOIN sc ON e.employee_id = sc.employee_id"""
+
+BATCH_SUMMARY = f"""WITH ct AS ({CONTROL_TOTALS})
+SELECT batch_id, false AS is_total, raw_rows, rejected_rows, clean_rows, legs, originals, dq_rows, passed FROM ct
+UNION ALL
+SELECT NULL, true, sum(raw_rows), sum(rejected_rows), sum(clean_rows), sum(legs), sum(originals), sum(dq_rows), bool_and(passed) FROM ct"""
+
+RULE_HIT_COUNTS = _with_clean("""SELECT b.batch_id, r.rule, CASE WHEN r.rule = 'QT-01' THEN coalesce(x.n, 0) ELSE
+  (SELECT count(*) FROM clean c WHERE c.batch_id = b.batch_id
+     AND len(list_filter(c.rules, lambda t: t = r.rule OR starts_with(t, r.rule || ':'))) > 0) END AS n_rows
+FROM (SELECT DISTINCT batch_id FROM raw) b
+CROSS JOIN (SELECT 'QT-' || lpad(CAST(i AS VARCHAR), 2, '0') AS rule FROM range(1, 11) t(i)) r
+LEFT JOIN (SELECT r2.batch_id, count(*) AS n FROM raw r2 JOIN dup d USING (batch_id, call_id)
+           WHERE r2.src_row > d.kept_src_row GROUP BY r2.batch_id) x ON x.batch_id = b.batch_id""")
+
+UNRULED_EXAMPLES = _with_clean("""SELECT batch_id, substr(tok, 12) AS check_name, count(*) AS n_rows,
+  list(call_id ORDER BY src_row)[1:3] AS examples
+FROM (SELECT batch_id, src_row, call_id, unnest(rules) AS tok FROM clean)
+WHERE starts_with(tok, 'CHUA-CO-QT:') GROUP BY batch_id, tok""")
+
+BROKEN_TRANSFERS = _with_clean(f"""SELECT l.batch_id, l.src_row, l.call_id, l.parent AS parent_call_id,
+  CASE WHEN p.n IS NULL THEN 'missing_parent' ELSE 'parent_not_transfer' END AS reason
+FROM (SELECT c.batch_id, c.src_row, c.call_id, {_strip('t.parent_call_id')} AS parent
+      FROM clean c JOIN tagged t USING (batch_id, src_row) WHERE c.is_transfer) l
+LEFT JOIN (SELECT batch_id, call_id, count(*) AS n, bool_or(note_key = 'Chuyển tiếp') AS noted FROM tagged GROUP BY ALL) p
+  ON p.batch_id = l.batch_id AND p.call_id = l.parent
+WHERE p.n IS NULL OR NOT p.noted""")
+
+KPI_CLOSE_RATE = _with_clean("""SELECT c.employee_id, s.project, count(*) FILTER (WHERE outcome_l2 = 'Thành công') AS numerator,
+  count(*) AS denominator, CAST(numerator AS DOUBLE) / denominator AS value,
+  CASE WHEN value >= 0.10 THEN 'G' WHEN value >= 0.07 THEN 'A' ELSE 'R' END AS band
+FROM clean c LEFT JOIN staff s ON c.employee_id = s.employee_id
+WHERE NOT is_transfer AND status = 'CONNECTED' AND NOT list_contains(rules, 'QT-04') AND c.employee_id <> ''
+GROUP BY c.employee_id, s.project""")
+
+_NAME_KEY = f"upper(regexp_replace({_strip('nfc_normalize(full_name)')}, '{WS_CLASS}', '', 'g'))"
+PSEUDONYMIZE_NAMES = f"""WITH k AS (
+  SELECT {_NAME_KEY} AS key, min(employee_id) AS first_seen FROM staff
+  WHERE full_name IS NOT NULL AND {_strip('full_name')} <> '' GROUP BY 1),
+n AS (SELECT key, 'Agent_' || CASE WHEN rn < 1000 THEN lpad(CAST(rn AS VARCHAR), 3, '0') ELSE CAST(rn AS VARCHAR) END AS alias
+      FROM (SELECT key, row_number() OVER (ORDER BY first_seen, key) AS rn FROM k))
+SELECT s.employee_id, s.full_name,
+  CASE WHEN s.full_name IS NULL OR {_strip('s.full_name')} = '' THEN s.full_name ELSE n.alias END AS alias
+FROM staff s LEFT JOIN n ON n.key = {_NAME_KEY.replace('full_name', 's.full_name')}"""
+
+_BT = _strip("birth_date")
+GENERALIZE_DATES = f"""SELECT employee_id, strftime(hire_date, '%Y-%m') AS hire_month,
+  CASE WHEN birth_date IS NULL OR {_BT} = '' THEN birth_date
+       ELSE coalesce(strftime(coalesce(
+         CASE WHEN regexp_full_match({_BT}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime({_BT}, '%Y-%m-%d') END,
+         CASE WHEN regexp_full_match({_BT}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime({_BT}, '%m/%d/%Y') END,
+         CASE WHEN regexp_full_match({_BT}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') THEN
+           coalesce(try_strptime({_BT}, '%m-%d-%Y'), try_strptime({_BT}, '%d-%m-%Y')) END), '%Y'), birth_date) END AS birth_year
+FROM staff"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL."""
     names = {
@@ -375,5 +440,8 @@ def reference_sql() -> dict[str, str]:
         "lookup_key_check": LOOKUP_KEY_CHECK, "shift_windows": SHIFT_WINDOWS, "state_intervals": STATE_INTERVALS,
         "state_time_totals": STATE_TIME_TOTALS, "invalid_scans": INVALID_SCANS,
         "collapse_double_scans": COLLAPSE_DOUBLE_SCANS, "mask_phones": MASK_PHONES,
+        "identity_coverage": IDENTITY_COVERAGE, "batch_summary": BATCH_SUMMARY, "rule_hit_counts": RULE_HIT_COUNTS,
+        "unruled_examples": UNRULED_EXAMPLES, "broken_transfers": BROKEN_TRANSFERS, "kpi_close_rate": KPI_CLOSE_RATE,
+        "pseudonymize_names": PSEUDONYMIZE_NAMES, "generalize_dates": GENERALIZE_DATES,
     }
     return names
