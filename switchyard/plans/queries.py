@@ -35,7 +35,8 @@ from switchyard.functions import pii as _pii
 from switchyard.operators import privacy as _privacy
 from switchyard.plans.anonymisation import run_anonymisation, secret_of
 from switchyard.session import fresh_output_dir
-from switchyard.sources.lookups import load_lookups, operating_calendar, repeated_lookup_keys
+from switchyard.sources.lookups import load_lookups, repeated_lookup_keys
+from switchyard.sources.lookups import operating_calendar as _calendar
 from switchyard.sources.tables import Tables
 
 
@@ -84,8 +85,8 @@ def call_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def operating_calendar_query(spark: SparkSession, folder: str) -> DataFrame:
-    return operating_calendar(Tables(spark, folder)["campaigns"])
+def operating_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return _calendar(Tables(spark, folder)["campaigns"])
 
 
 def out_of_hours_calls(spark: SparkSession, folder: str) -> DataFrame:

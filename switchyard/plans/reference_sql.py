@@ -423,6 +423,40 @@ GENERALIZE_DATES = f"""SELECT employee_id, strftime(hire_date, '%Y-%m') AS hire_
 FROM staff"""
 
 
+_CAL_START = TAGGED.index("cal AS (")
+_CAL_END = TAGGED.index("dirs AS (")
+OPERATING_CALENDAR = "WITH " + TAGGED[_CAL_START:_CAL_END].rstrip().rstrip(",") + "\nSELECT prj AS project, open_s, close_s, days FROM cal"
+
+INVALID_STATE_EVENTS = f"""SELECT e.agent_id, e.ts, e.state, e.reason, list_filter([
+    CASE WHEN e.agent_id <> upper(regexp_replace(e.agent_id, '{WS_CLASS}', '', 'g')) THEN 'bad_format' END,
+    CASE WHEN m.agent_id IS NULL THEN 'unmapped_agent' END,
+    CASE WHEN e.ts IS NULL THEN 'null_time' END,
+    CASE WHEN e.ts IS NOT NULL AND count(*) OVER (PARTITION BY upper(regexp_replace(e.agent_id, '{WS_CLASS}', '', 'g')), e.ts) > 1
+         THEN 'repeated_key' END,
+    CASE WHEN e.state NOT IN ('LOGIN', 'READY', 'NOT_READY', 'LOGOUT') THEN 'unknown_state' END,
+    CASE WHEN e.state = 'NOT_READY' AND coalesce({_strip('e.reason')}, '') = '' THEN 'missing_reason' END],
+  lambda x: x IS NOT NULL) AS problems
+FROM agent_events e
+LEFT JOIN (SELECT DISTINCT agent_id FROM extension_map) m ON upper(regexp_replace(e.agent_id, '{WS_CLASS}', '', 'g')) = m.agent_id
+QUALIFY len(problems) > 0"""
+
+LEAVE_ADJUSTED_SHIFTS = f"""WITH w AS ({SHIFT_WINDOWS}),
+r AS (SELECT employee_id, shift_date,
+        bool_or(kind = 'leave_day' AND approval = 'approved') AS day_ok,
+        bool_or(kind = 'leave_half_am' AND approval = 'approved') AS half_ok,
+        bool_or(kind = 'leave_day' AND approval = 'pending') AS day_pending,
+        bool_or(kind = 'leave_half_am' AND approval = 'pending') AS half_pending,
+        max(CASE WHEN kind = 'leave_half_am' AND approval = 'approved' THEN hours END) AS half_hours
+      FROM leave_requests WHERE kind IN ('leave_day', 'leave_half_am') AND approval <> 'rejected' GROUP BY ALL)
+SELECT w.employee_id, w.shift_date, w.shift_code,
+  CASE WHEN r.day_ok THEN 'full_approved' WHEN r.half_ok THEN 'half_approved' WHEN r.day_pending THEN 'full_pending'
+       WHEN r.half_pending THEN 'half_pending' ELSE 'none' END AS leave,
+  CASE WHEN NOT coalesce(r.day_ok, false) AND coalesce(r.half_ok, false)
+       THEN w.start_ts + to_seconds(CAST(CAST(r.half_hours * 3600 AS BIGINT) + w.break_min * 60 AS BIGINT)) ELSE w.start_ts END AS expected_start,
+  w.end_ts AS expected_end
+FROM w LEFT JOIN r ON w.employee_id = r.employee_id AND w.shift_date = r.shift_date"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL."""
     names = {
@@ -443,5 +477,7 @@ def reference_sql() -> dict[str, str]:
         "identity_coverage": IDENTITY_COVERAGE, "batch_summary": BATCH_SUMMARY, "rule_hit_counts": RULE_HIT_COUNTS,
         "unruled_examples": UNRULED_EXAMPLES, "broken_transfers": BROKEN_TRANSFERS, "kpi_close_rate": KPI_CLOSE_RATE,
         "pseudonymize_names": PSEUDONYMIZE_NAMES, "generalize_dates": GENERALIZE_DATES,
+        "operating_calendar": OPERATING_CALENDAR, "invalid_state_events": INVALID_STATE_EVENTS,
+        "leave_adjusted_shifts": LEAVE_ADJUSTED_SHIFTS,
     }
     return names

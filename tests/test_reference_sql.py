@@ -11,7 +11,8 @@ SQL = reference_sql()
 # lookups repeat keys (on which the cleaning refuses to run).
 LOOKUP_FREE = ("call_local_time", "call_durations", "shift_date_assignment", "rejected_duplicates", "note_frequency",
                "lookup_key_check", "shift_windows", "state_intervals", "state_time_totals", "invalid_scans",
-               "collapse_double_scans", "mask_phones")
+               "collapse_double_scans", "mask_phones", "operating_calendar", "invalid_state_events",
+               "leave_adjusted_shifts", "pseudonymize_names", "generalize_dates", "identity_coverage")
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
