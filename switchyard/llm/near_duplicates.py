@@ -205,22 +205,65 @@ def links(nodes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[
     return out
 
 
+def bitmap(s: np.ndarray) -> bytes:
+    """A bit for every shingle, by its low bits, in a map of four to eight times as many bits."""
+    bits = np.zeros(1 << max(3, (4 * len(s)).bit_length()), np.uint8)
+    bits[s & np.uint64(len(bits) - 1)] = 1
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def possible(sizes: list[int], maps: list[bytes], percent: int) -> np.ndarray:
+    """Which sets could be similar to another of the group. A bit that only one of two maps has is a shingle they do not
+    share, which bounds their overlap from above, so no similar pair is lost."""
+    width = min(map(len, maps))
+    held = np.stack([np.bitwise_or.reduce(np.frombuffer(m, np.uint8).reshape(-1, width)) for m in maps])
+    size = np.array(sizes)
+    most = np.stack([n - np.bitwise_count(m & ~held).sum(axis=1, dtype=np.int64) for n, m in zip(size, held, strict=True)])
+    most = np.minimum(most, most.T)
+    similar = 100 * most >= percent * (size[:, None] + size - most)
+    np.fill_diagonal(similar, False)
+    return similar.any(axis=1)
+
+
+GROUP = ("hub", "low", "high")
+
+
+def _groups(batches, *columns):
+    """Streams rows sorted by group and node: (group, nodes, values of each column) for groups of two nodes or more."""
+    key, held = None, {}
+    for batch in _with_end(batches):
+        rows = [(None,) * 5]
+        if batch is not None:
+            values = zip(*(batch.column(c).to_pylist() for c in columns), strict=True)
+            rows = zip(*(batch.column(k).to_pylist() for k in (*GROUP, "node")), values, strict=True)
+        for *group, node, values in rows:
+            if group != key:
+                if len(held) > 1:
+                    yield key, list(held), *map(list, zip(*held.values(), strict=True))
+                key, held = group, {}
+            held[node] = values
+
+
+def _screen(percent: int):
+    """Keeps the members of a group that could be similar to another one."""
+
+    def task(batches):
+        for key, nodes, sizes, maps in _groups(batches, "n", "bits"):
+            kept = np.array(nodes)[possible(sizes, maps, percent)]
+            if len(kept):
+                hub, low, high = key
+                yield pa.RecordBatch.from_arrays([pa.array([hub] * len(kept), pa.int64()), pa.array([low] * len(kept), pa.int32()),
+                                                  pa.array([high] * len(kept), pa.int32()), pa.array(kept)], [*GROUP, "node"])
+
+    return task
+
+
 def _verify(percent: int):
-    """Streams sets sorted by group and compares those of each group."""
+    """Compares the sets of each group."""
 
     def task(batches):
-        key, nodes, sets = None, [], []
-        for batch in _with_end(batches):
-            out = []
-            rows = zip(*(batch.column(k).to_pylist() for k in ("hub", "low", "high", "node", "shingles")), strict=True) if batch else [(None,) * 5]
-            for *group, node, shingles in rows:
-                if group != key:
-                    if len(nodes) > 1:
-                        out += links(nodes, sets, percent)
-                    key, nodes, sets = group, [], []
-                if node is not None and (not nodes or nodes[-1] != node):
-                    nodes.append(node)
-                    sets.append(np.frombuffer(shingles, np.uint64))
+        for _, nodes, shingles in _groups(batches, "shingles"):
+            out = links(nodes, [np.frombuffer(s, np.uint64) for s in shingles], percent)
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out, strict=True)], ["a", "b"])
 
@@ -229,10 +272,14 @@ def _verify(percent: int):
 
 def _packed_sets(words: int):
     def task(batches):
+        done: set[int] = set()
         for batch in batches:
-            sets = list(_sets(batch, words))
-            yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                             ["node", "shingles"])
+            sets = {_node(s): s for s in _sets(batch, words)}
+            fresh = [k for k in sets if k not in done]
+            done.update(fresh)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(fresh, pa.int64()), pa.array([len(sets[k]) for k in fresh], pa.int64()), pa.array([bitmap(sets[k]) for k in fresh], pa.binary()),
+                 pa.array([sets[k].tobytes() for k in fresh], pa.binary())], ["node", "n", "bits", "shingles"])
 
     return task
 
@@ -267,10 +314,14 @@ def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (members.join(groups, "hub").select("hub", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("hub", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    sets = (texts.join(members.select("text_key").distinct(), "text_key", "left_semi").select("text")
-            .mapInArrow(_packed_sets(words), "node long, shingles binary").dropDuplicates(["node"]))
-    similar = (dealt.join(sets, "node").repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high", "node")
-               .mapInArrow(_verify(percent), "a long, b long"))
+    sets = materialize(texts.join(members.select("text_key").distinct(), "text_key", "left_semi").select("text")
+                       .mapInArrow(_packed_sets(words), "node long, n long, bits binary, shingles binary").dropDuplicates(["node"]))
+
+    def together(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*GROUP).sortWithinPartitions(*GROUP, "node")
+
+    screened = materialize(together(dealt.join(sets.select("node", "n", "bits"), "node")).mapInArrow(_screen(percent), "hub long, low int, high int, node long"))
+    similar = together(screened.join(sets.select("node", "shingles"), "node")).mapInArrow(_verify(percent), "a long, b long")
     roots = connected_components(similar).select(F.col("id").alias("node"), "root")
 
     grouped = profile.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from switchyard.llm.arrays import chunks
 
 KEPT_WORDS = 600_000
+JOINED_WORDS = 4096
+# Where a letter meets punctuation, the tokenizer always begins a new piece.
+PUNCTUATION = re.compile(rb"(?<=[a-z])(?=[.,!?;:#$%&*|])")
 WORD_END = "</w>"
 
 
@@ -32,6 +35,12 @@ def gather(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarra
     return flat[np.repeat(start - end + length, length) + np.arange(end[-1] if len(end) else 0)]
 
 
+def split_words(text: bytes) -> list[bytes]:
+    """Parts of a text that can be encoded one by one. Case is dropped and punctuation parted from words, as the tokenizer
+    does itself, so that fewer different parts occur; a text that may hold a special token is left as it is."""
+    return text.split() if b"<|" in text else PUNCTUATION.sub(b" ", text.lower()).split()
+
+
 class WordTable(dict):
     """Word to its place in one array of ids; unknown words are encoded when they first occur."""
 
@@ -54,7 +63,7 @@ class WordTable(dict):
         """All ids of ``texts``, and how many each text has."""
         if len(self) > KEPT_WORDS:
             self._reset()
-        words = [t.split() for t in texts]
+        words = [split_words(t) for t in texts]
         at = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64, sum(map(len, words)))
         if self.new:
             found = self.encode([w.decode("utf-8", "replace") for w in self.new])
@@ -79,9 +88,27 @@ def _tokenizer(path: str):
 
 @lru_cache(maxsize=2)
 def library_words(path: str) -> WordTable:
-    """Words encoded by the tokenizers library."""
+    """Words encoded by the tokenizers library: those of letters only, which are one piece each, many in one call."""
     tokenizer = _tokenizer(path)
-    return WordTable(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
+    last = {i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(WORD_END)}
+
+    def encode(words: list[str]) -> list[list[int]]:
+        out: list[list[int]] = [[] for _ in words]
+        plain = [i for i, w in enumerate(words) if w.lower().isalpha()]
+        for at in range(0, len(plain), JOINED_WORDS):
+            some = iter(plain[at : at + JOINED_WORDS])
+            word: list[int] = []
+            for i in tokenizer.encode(" ".join(words[k] for k in plain[at : at + JOINED_WORDS]), add_special_tokens=False).ids:
+                word.append(i)
+                if i in last:
+                    out[next(some)], word = word, []
+        known = set(plain)
+        rest = [i for i in range(len(words)) if i not in known]
+        for i, e in zip(rest, tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False), strict=True):
+            out[i] = e.ids
+        return out
+
+    return WordTable(encode)
 
 
 class BacktrackingEncoder:
