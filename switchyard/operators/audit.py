@@ -187,14 +187,14 @@ def hourly_call_volume(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     )
 
 
-def agent_call_volume(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Original calls and handle time per normalised extension and shift date.
+def agent_call_volume(clean: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
+    """Original calls and handle time per normalised extension and shift date, and per column of ``by``.
     The shared seat is one hot key; partial aggregation absorbs it."""
     return (
         clean.filter(~F.col("is_transfer") & F.col("shift_date").isNotNull() & (F.col("agent_id") != ""))
         # The employee is fixed by the extension, so grouping on it too keeps a
         # hash aggregate (a string max would force a sort-based one).
-        .groupBy("shift_date", "agent_id", "employee_id")
+        .groupBy(*by, "shift_date", "agent_id", "employee_id")
         .agg(
             F.count(F.lit(1)).alias("originals"),
             F.count_if(F.col("status").isin(*rules.connected_statuses)).alias("connected"),

@@ -62,7 +62,9 @@ def alias_map(people: DataFrame, prefix: str = ALIAS_PREFIX, name_col: str = "fu
 def update_alias_map(saved: DataFrame, people: DataFrame, prefix: str = ALIAS_PREFIX,
                      name_col: str = "full_name", order_col: str = "employee_id") -> DataFrame:
     """Merge new names into a saved map: saved keys keep their alias, new keys
-    continue the numbering after the saved maximum in first-seen order."""
+    continue the numbering after the saved maximum in first-seen order. Aliases
+    saved under other prefixes stay as they are."""
+    others = saved.filter(F.col("prefix") != prefix).select("prefix", "key", "alias", "spelling", F.lit(False).alias("is_new"))
     saved = saved.filter(F.col("prefix") == prefix)
     keys = name_keys(people, name_col, order_col)
     top = saved.agg(F.max(F.regexp_extract("alias", r"_([0-9]+)$", 1).cast("bigint")).alias("m")).first()["m"] or 0
@@ -75,7 +77,7 @@ def update_alias_map(saved: DataFrame, people: DataFrame, prefix: str = ALIAS_PR
     kept = saved.select("prefix", "key", "alias", F.col("spelling").alias("_saved_spelling")).join(
         keys.select("key", "spelling"), "key", "left"
     ).select("prefix", "key", "alias", F.coalesce("spelling", "_saved_spelling").alias("spelling"), F.lit(False).alias("is_new"))
-    return kept.unionByName(added)
+    return kept.unionByName(added).unionByName(others)
 
 
 def pseudonymize(people: DataFrame, aliases: DataFrame, name_col: str = "full_name", out: str = "alias") -> DataFrame:

@@ -1,25 +1,26 @@
 """The anonymisation job over the HR and workforce tables.
 
-The alias map is built from every table's name columns and written before any
-table uses it, so that a retried task cannot renumber aliases. Each table is
+The alias map continues that of earlier runs into the same folder and is written
+before any table uses it, so that nobody's alias ever changes. Each table is
 then anonymised by its column policy and written, with a change report and
 the detector hit counts keyed by run.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.operators import privacy
+from switchyard.session import materialize
 from switchyard.sources.tables import Tables
 
-# Setting that carries the tokenisation secret. The fallback exists only so
-# that demonstrations run; real runs must supply their own secret.
+# Where the tokenisation secret comes from: this setting, or else this environment variable.
 SECRET_SETTING = "spark.switchyard.pii.secret"
-DEMO_SECRET = "switchyard-demo-secret"
+SECRET_VARIABLE = "SWITCHYARD_PII_SECRET"
 
 WORKFORCE_TABLES = ("staff", "extension_map", "leave_requests", "badge_scans", "shift_roster")
 
@@ -40,7 +41,22 @@ POLICY = {
 
 
 def secret_of(spark: SparkSession) -> str:
-    return spark.conf.get(SECRET_SETTING, DEMO_SECRET)
+    """The session's tokenisation secret; without one, anybody could undo the tokens by guessing, so there is no default."""
+    secret = spark.conf.get(SECRET_SETTING, None) or os.environ.get(SECRET_VARIABLE)
+    if not secret:
+        raise ValueError(f"set {SECRET_SETTING} or {SECRET_VARIABLE} to a secret of your own")
+    return secret
+
+
+def continued_aliases(spark: SparkSession, people: DataFrame, path: str) -> DataFrame:
+    """The alias map at ``path`` with the new names of ``people`` added, written back there before it is used."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        aliases = materialize(privacy.update_alias_map(spark.read.parquet(path), people))
+    else:
+        aliases = privacy.alias_map(people)
+    aliases.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_anonymisation(spark: SparkSession, tables: Tables, out_dir: str, secret: str,
@@ -53,8 +69,7 @@ def run_anonymisation(spark: SparkSession, tables: Tables, out_dir: str, secret:
         part = tables[table].select(F.col(col).alias("full_name"), F.col("employee_id"))
         people = part if people is None else people.unionByName(part)
     aliases_path = f"{out}/alias_map"
-    privacy.alias_map(people).write.mode("overwrite").parquet(aliases_path)
-    aliases = spark.read.parquet(aliases_path)
+    aliases = continued_aliases(spark, people, aliases_path).where(F.col("prefix") == privacy.ALIAS_PREFIX)
     names = privacy.known_names(people, aliases)
     reports, hits, paths = [], [], {"alias_map": aliases_path}
     for t in WORKFORCE_TABLES:

@@ -143,9 +143,6 @@ def run_cleaning(spark: SparkSession, tables: Tables, out_dir: str, rules: Rules
     return paths
 
 
-RUN_STATUS = {2: "missing", 1: "mismatch"}
-
-
 def run_days(spark: SparkSession, tables: Tables, out_dir: str, start: dt.date, end: dt.date,
              rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Clean an inclusive date range of daily batches and grade each site-day.
@@ -164,10 +161,11 @@ def run_days(spark: SparkSession, tables: Tables, out_dir: str, start: dt.date,
     lookups = load_lookups(tables)
     in_range = call_log.filter(F.col("batch_id").isin(*wanted))
     paths = run_cleaning(spark, tables, out_dir, rules, call_log=in_range, lookups=lookups)
-    totals = spark.read.parquet(paths["audit/control_totals"]).filter(F.col("batch_id").isin(*wanted))
+    # Totals of an earlier run into this folder do not speak for a batch that is gone.
+    totals = spark.read.parquet(paths["audit/control_totals"]).join(in_range.select("batch_id").distinct(), "batch_id", "left_semi")
     grid = spark.createDataFrame([(s, d, f"{s}_{d.isoformat()}") for s in sites for d in days],
                                  "site string, run_date date, batch_id string")
-    status = grid.join(F.broadcast(totals), "batch_id", "left")
+    status = grid.join(totals, "batch_id", "left")
     code = (
         F.when(F.col("raw_rows").isNull() | (F.col("raw_rows") == 0), F.lit(2))
         .when(~F.col("passed"), F.lit(1))

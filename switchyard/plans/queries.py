@@ -73,14 +73,14 @@ def shift_date_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def agent_resolution(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return with_agent(raw_calls(t["call_log"]), load_lookups(t)).select(
+    return with_agent(raw_calls(t["call_log"]), load_lookups(t, ("extension_map",))).select(
         "batch_id", "src_row", "agent_id", "employee_id", "agent_tokens", "unknown_agent"
     )
 
 
 def call_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return with_outcome(raw_calls(t["call_log"]), load_lookups(t)).select(
+    return with_outcome(raw_calls(t["call_log"]), load_lookups(t, ("outcome_codes",))).select(
         "batch_id", "src_row", "note_key", "outcome_l1", "outcome_l2", "unmapped"
     )
 
@@ -90,10 +90,9 @@ def operating_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def out_of_hours_calls(spark: SparkSession, folder: str) -> DataFrame:
-    c = _cleaning(spark, folder)
     from switchyard.operators.calls import with_campaign
 
-    df = with_campaign(with_local_time(c.raw), c.lookups)
+    df = with_campaign(with_local_time(_cleaning(spark, folder).raw), load_lookups(Tables(spark, folder), ()))
     return df.filter("qt10").select("batch_id", "src_row", "project", "local_ts", "closed_day")
 
 
@@ -178,7 +177,7 @@ def agent_call_volume(spark: SparkSession, folder: str) -> DataFrame:
 def outcome_distribution(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     call_log = t["call_log"]
-    return audit.outcome_distribution(with_outcome(raw_calls(call_log), load_lookups(t)), call_log.count())
+    return audit.outcome_distribution(with_outcome(raw_calls(call_log), load_lookups(t, ("outcome_codes",))), call_log.count())
 
 
 def contact_funnel(spark: SparkSession, folder: str) -> DataFrame:

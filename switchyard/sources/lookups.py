@@ -124,16 +124,19 @@ def _cutoff_row(work_shifts: DataFrame) -> DataFrame:
     )
 
 
-def load_lookups(tables: Tables, validate: bool = True) -> Lookups:
+KEYED = ("extension_map", "outcome_codes")
+
+
+def load_lookups(tables: Tables, keyed: tuple[str, ...] = KEYED) -> Lookups:
     """Validate and prepare the lookups once per run, in a single small job.
 
-    Fails with :class:`LookupKeyError` when ``extension_map`` or
-    ``outcome_codes`` repeats a normalised key.
+    Fails with :class:`LookupKeyError` when a table of ``keyed`` repeats a
+    normalised key; name those that the caller goes on to use.
     """
     ext, oc, camp, ws = tables["extension_map"], tables["outcome_codes"], tables["campaigns"], tables["work_shifts"]
     found = _cutoff_row(ws)
-    if validate:
-        found = found.unionByName(repeated_lookup_keys(ext, oc).limit(20))
+    if keyed:
+        found = found.unionByName(repeated_lookup_keys(ext, oc).where(F.col("source_table").isin(*keyed)).limit(20))
     rows = found.collect()
     dup = [r for r in rows if r.source_table != "work_shifts"]
     if dup:

@@ -27,39 +27,18 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._cache:
-            df = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
-            if name in FACT_TABLES:
-                df = spread(df, FACT_TABLES[name])
-            self._cache[name] = df
-        return self._cache[name]
+        df = self.spark.read.parquet(self.path(name))
+        return spread(df, FACT_TABLES[name]) if name in FACT_TABLES else df
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
 
-# Largest input (planner estimate of its files) that is spread and kept.
-SPREAD_BYTE_LIMIT = 2 * 1024 ** 3
-
-
 def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Spread a small input that arrives in fewer splits than the session has
-    cores, so that per-row work runs on every core.
-
-    The rows are hash-partitioned on ``keys`` and kept (memory, then disk).
-    Keeping matters: without it the optimiser pushes row filters below the
-    exchange, back into the single scan task. Identical plans share one
-    cached copy per session. Inputs with enough splits, or larger than
-    :data:`SPREAD_BYTE_LIMIT`, are returned unchanged.
-    """
-    from pyspark import StorageLevel
-
-    from switchyard.sources.lookups import planned_bytes
-
+    """Spread an input that arrives in fewer splits than the session has cores
+    by a hash of ``keys``, so that per-row work runs on every core. Others are
+    returned as they are. Nothing is cached: each read sees the files of its time."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or planned_bytes(df) > SPREAD_BYTE_LIMIT:
-        return df
-    return df.repartition(cores, *keys).persist(StorageLevel.MEMORY_AND_DISK)
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, *keys)

@@ -9,6 +9,10 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
+# Made up for the tests.
+os.environ.setdefault("SWITCHYARD_PII_SECRET", "switchyard-demo-secret")
+
+
 @pytest.fixture(scope="session")
 def spark():
     from switchyard.session import local_session

@@ -22,7 +22,7 @@ def test_matches_reference_on_small_tables(spark, small, name):
 
 @pytest.mark.parametrize("name", LOOKUP_FREE)
 def test_matches_reference_on_odd_tables(spark, data_root, name):
-    folder = f"{data_root}/../odd" if not data_root.endswith("testdata") else f"{data_root}/odd"
+    folder = f"{data_root}/odd"
     import os
 
     if not os.path.exists(f"{folder}/call_log.parquet"):
