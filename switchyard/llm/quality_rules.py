@@ -54,7 +54,7 @@ def text_measures(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     words = F.filter(F.split(text, SPACE), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
-    stops = F.filter(words, lambda w: F.rtrim(F.lower(w), F.lit(".,;:!?")).isin(STOP_WORDS))
+    stops = F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))
 
     def measured(w: Column) -> Column:
         n = F.greatest(F.size(w), F.lit(1))
@@ -71,28 +71,40 @@ def text_measures(text: Column) -> Column:
     return bind(words, measured)
 
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def judgement(text: Column, thresholds: list[tuple]) -> Column:
+    """A struct of the measures of ``text`` and failed_rules, the names of those out of bounds."""
+
+    def judged(m: Column) -> Column:
+        n = F.greatest(m["n_words"], F.lit(1))
+        ratios = {
+            "n_words": m["n_words"], "mean_word_length": m["word_chars"] / n, "symbols_per_word": m["n_symbols"] / n, "stop_word_share": m["stop_word_share"],
+            "repeated_line_share": m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1)), "repeated_word_share": m["n_repeat_words"] / n,
+        }
+        broken = []
+        for name, low, high in thresholds:
+            out = F.lit(False)
+            out = out | (ratios[name] < low) if low is not None else out
+            out = out | (ratios[name] > high) if high is not None else out
+            broken.append(F.when(out, F.lit(name)))
+        return F.struct(*[m[c].alias(c) for c in MEASURES], F.filter(F.array(*broken), lambda b: b.isNotNull()).alias("failed_rules"))
+
+    return bind(text_measures(text), judged)
+
+
 def quality_rules(documents: DataFrame, thresholds: list[tuple] = THRESHOLDS) -> DataFrame:
     """``documents`` with their measures and ``kept``: whether every threshold holds.
 
     Added columns: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     failed_rules (names of the measures out of bounds) and kept. A null or empty
     text has no words and fails. Columns of those names in the input give way.
-    No shuffle and no user function: the whole table of rules is one projection.
+    No shuffle and no user function: the whole table of rules is one expression,
+    so that a filter on ``kept``, which Spark moves below the projection,
+    computes it once and not once for each measure.
     """
-    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    n = F.greatest(F.col("_m.n_words"), F.lit(1))
-    ratios = {
-        "n_words": F.col("_m.n_words"), "mean_word_length": F.col("_m.word_chars") / n, "symbols_per_word": F.col("_m.n_symbols") / n,
-        "stop_word_share": F.col("_m.stop_word_share"), "repeated_line_share": F.col("_m.n_dup_lines") / F.greatest(F.col("_m.n_lines"), F.lit(1)),
-        "repeated_word_share": F.col("_m.n_repeat_words") / n,
-    }
-    broken = []
-    for name, low, high in thresholds:
-        out = F.lit(False)
-        out = out | (ratios[name] < low) if low is not None else out
-        out = out | (ratios[name] > high) if high is not None else out
-        broken.append(F.when(out, F.lit(name)))
-    rest = documents.drop(*measures, "failed_rules", "kept", "_m")
-    judged = rest.withColumn("_m", text_measures(F.col("text"))).select(
-        *[F.col(f"`{c}`") for c in rest.columns], *[F.col(f"_m.{m}").alias(m) for m in measures], F.array_compact(F.array(*broken)).alias("failed_rules"))
-    return judged.withColumn("kept", F.size("failed_rules") == 0)
+    rest = documents.drop(*MEASURES, "failed_rules", "kept", "_m")
+    return rest.withColumn("_m", judgement(F.col("text"), thresholds)).select(
+        *[F.col(f"`{c}`") for c in rest.columns], *[F.col(f"_m.{m}").alias(m) for m in MEASURES], F.col("_m.failed_rules").alias("failed_rules"),
+        (F.size("_m.failed_rules") == 0).alias("kept"))
