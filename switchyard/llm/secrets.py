@@ -9,6 +9,8 @@ to a few bytes; a random credential costs nearly its full length and is reported
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -20,7 +22,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = re.compile(
-    r"""(?:bearer|credentials?|authorization|auth|private[ _-]?key|access[ _-]?key|client[ _-]?secret|signature|passphrase|password|secret|token|api[ _-]?key)["']?[\x20\t]*(?:[:=]|is)?[\x20\t]*["']?([A-Za-z0-9+/_=-]{16,})""",
+    r"""(?:bearer|credentials?|authorization|auth|private[ _-]?key|access[ _-]?key|client[ _-]?secret|signature|passphrase|password|secret|token|api[ _-]?key)["']?[\x20\t]*+(?:[:=]|is)?[\x20\t]*+["']?([A-Za-z0-9+/_=-]{16,})""",
     re.ASCII | re.IGNORECASE)
 # Identifiers and values that often stand where a credential could.
 IDENTIFIERS = b""" access_token refresh_token client_id client_secret authorization authentication credentials
@@ -48,10 +50,11 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     spans = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(*m.span(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
-    known = list(spans)
+    known = sorted(spans)
+    begins, reach = [a for a, _, _ in known], list(accumulate((b for _, b, _ in known), max, initial=-1))
     for m in SENSITIVE.finditer(text):
         start, end = m.span(1)
-        if not any(a < end and start < b for a, b, _ in known) and novelty(text, start, end) >= LEAST_NOVELTY:
+        if reach[bisect_left(begins, end)] <= start and novelty(text, start, end) >= LEAST_NOVELTY:
             spans.append((start, end, "novel"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
