@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.llm.token_store import END_ID
-from switchyard.llm.word_pieces import bytes_of, encoded, library_words
+from switchyard.llm.word_pieces import byte_slices, bytes_of, encoded, library_words
 from switchyard.session import materialize
 
 SEQUENCE = 4096
@@ -80,11 +80,10 @@ def pack(documents: DataFrame, tokenizer_file: str, size: int = SEQUENCE, end_id
                     seen[length] += 1
                     edges.append(edges[-1] + length)
             columns = [pa.array(x, pa.int64()) for x in zip(*rows, strict=True)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids.astype(np.int32)))],
-                                             ["doc_id", "start", "length", "doc_tokens", "part", "rank", "ids"])
+            yield pa.RecordBatch.from_arrays([*columns, byte_slices(ids, edges)], ["doc_id", "start", "length", "doc_tokens", "part", "rank", "ids"])
 
     pieces = materialize(bytes_of(documents).mapInArrow(
-        cut, "doc_id long, start long, length long, doc_tokens long, part long, rank long, ids array<int>"))
+        cut, "doc_id long, start long, length long, doc_tokens long, part long, rank long, ids binary"))
     counts = materialize(pieces.groupBy("length", "part").agg(F.count("*").alias("n")))
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = pattern_places(packing_patterns(histogram, size))
@@ -96,8 +95,7 @@ def pack(documents: DataFrame, tokenizer_file: str, size: int = SEQUENCE, end_id
         for batch in batches:
             length, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy() + batch.column("before").to_numpy()
             row = places[np.searchsorted(key, (length << 48) + rank, side="right") - 1]
-            ids = [x.astype("<u4").tobytes() for x in np.split(batch.column("ids").flatten().to_numpy(), np.cumsum(length)[:-1])] if len(length) else []
-            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in ("doc_id", "start", "length", "doc_tokens")), pa.array(ids, pa.binary()),
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in ("doc_id", "start", "length", "doc_tokens", "ids")),
                                               pa.array(row[:, 2] + rank - row[:, 1]), pa.array(row[:, 3])],
                                              ["doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"])
 

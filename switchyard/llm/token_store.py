@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from switchyard.llm.word_pieces import bytes_of, encoded, library_words
+from switchyard.llm.word_pieces import byte_slices, bytes_of, encoded, library_words
 
 END_ID = 2
 ROW_IDS = 1 << 21
@@ -115,10 +115,10 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for r in batch.to_pylist():
                 end = Boundaries(r["low_bits"], r["low"], r["high"], r["samples"]).all(len(r["doc_ids"]))
-                start = np.concatenate(([0], end[:-1]))
-                ids = np.frombuffer(r["ids"], f"<u{r['id_bytes']}").astype("<u4")
+                edges = np.concatenate(([0], end))
+                ids = np.frombuffer(r["ids"], f"<u{r['id_bytes']}")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(r["doc_ids"], pa.int64()), pa.array(start + r["before"] + r["first"]), pa.array([ids[a:b].tobytes() for a, b in zip(start, end, strict=True)], pa.binary())],
+                    [pa.array(r["doc_ids"], pa.int64()), pa.array(edges[:-1] + r["before"] + r["first"]), byte_slices(ids, edges)],
                     ["doc_id", "start", "ids"])
 
     return store.join(parts.select("part", first.alias("first")), "part").mapInArrow(task, "doc_id long, start long, ids binary")

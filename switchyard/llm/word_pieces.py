@@ -225,6 +225,12 @@ def encoded(batches: Iterator[pa.RecordBatch], table: WordTable) -> Iterator[tup
             at += len(texts)
 
 
+def byte_slices(ids: np.ndarray, edges) -> pa.Array:
+    """``ids`` between each two neighbouring ``edges``, as little-endian unsigned 32-bit integers in one binary value."""
+    places = (4 * np.asarray(edges, np.int64)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(ids.astype("<u4"))])
+
+
 def bytes_of(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
 
