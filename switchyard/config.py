@@ -35,6 +35,7 @@ class Rules:
     )
     undetermined_outcome: str = "Chưa xác định"
     success_outcome: str = "Thành công"
+    do_not_call_outcome: str = "Không làm phiền"
     transfer_note: str = "Chuyển tiếp"
     matched_link: str = "matched"
     call_id_pattern: str = r"\ACG[0-9]{6}\z"

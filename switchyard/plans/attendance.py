@@ -3,7 +3,7 @@ per-shift records, written as a monthly timesheet."""
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +60,24 @@ class Attendance:
         return att.timesheet(self.windows, self.leave, self.matched, self.lateness, self.presence,
                              self.tables["staff"], self.rules)
 
+    def month_close(self) -> DataFrame:
+        """One payroll row per employee and month with a rostered shift. The parts
+        are stacked and summed together, so one shuffle takes the place of three joins."""
+        key = ["employee_id", F.trunc("shift_date", "month").alias("month")]
+        hours = F.col("approved_blocks") * self.rules.overtime_block_min / 60
+        parts = [
+            self.timesheet().select(*key, "credit_days", "deduct_min", (F.col("status") == "leave").cast("int").alias("leave_shifts"),
+                                    (F.col("status") == "absent").cast("int").alias("absent_shifts")),
+            self.overtime().select(*key, hours.alias("approved_ot_h")),
+            att.missing_scans(self.matched, self.rules).select(*key, F.col("over_allowance").cast("int").alias("scans_over")),
+            att.bonus_eligibility(self.windows, self.lateness, self.rules).select("employee_id", "month", F.col("eligible").alias("bonus_eligible")),
+        ]
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        counts = ("deduct_min", "leave_shifts", "absent_shifts", "approved_ot_h", "scans_over")
+        sums = {c: F.coalesce(F.sum(c), F.lit(0)) for c in counts}
+        return rows.groupBy("employee_id", "month").agg(
+            F.sum("credit_days").alias("credit_days"), *[s.alias(c) for c, s in sums.items()], F.bool_or("bonus_eligible").alias("bonus_eligible"))
+
     # agent states
 
     @cached_property
@@ -79,6 +97,20 @@ class Attendance:
         )
 
 
+PAYROLL_SCHEMA = (
+    "employee_id string, month date, credit_days double, deduct_min bigint, leave_shifts bigint, absent_shifts bigint, "
+    "approved_ot_h double, scans_over bigint, bonus_eligible boolean"
+)
+
+
+def run_month_close(spark: SparkSession, tables: Tables, out_dir: str, rules: Rules = DEFAULT_RULES) -> str:
+    """Write the payroll sheet partitioned by month, replacing each written month."""
+    path = f"{out_dir.rstrip('/')}/payroll"
+    sheet = Attendance(tables, rules).month_close()
+    (sheet.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+    return path
+
+
 def run_timesheet(spark: SparkSession, tables: Tables, out_dir: str, rules: Rules = DEFAULT_RULES) -> str:
     """Write the timesheet partitioned by month, replacing each written month."""
     path = f"{out_dir.rstrip('/')}/timesheet"

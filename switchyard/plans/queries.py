@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from switchyard.config import DEFAULT_RULES
 from switchyard.functions.text import note_key
-from switchyard.operators import audit
+from switchyard.operators import audit, compliance
 from switchyard.operators.calls import (
     CHECK_PREFIX,
     with_agent,
@@ -28,7 +28,7 @@ from switchyard.operators.calls import (
 from switchyard.plans.cleaning import CLEAN_SCHEMA, CallCleaning, run_cleaning, run_days
 from switchyard.operators import agent_states as _st
 from switchyard.operators import attendance as _att
-from switchyard.plans.attendance import Attendance, run_timesheet
+from switchyard.plans.attendance import PAYROLL_SCHEMA, Attendance, run_month_close, run_timesheet
 from switchyard.operators import kpi as _kpi
 from switchyard.plans.scorecard import Kpis, run_scorecard
 from switchyard.functions import pii as _pii
@@ -96,6 +96,12 @@ def out_of_hours_calls(spark: SparkSession, folder: str) -> DataFrame:
     return df.filter("qt10").select("batch_id", "src_row", "project", "local_ts", "closed_day")
 
 
+def do_not_call_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Outbound calls to customers who had asked not to be called again."""
+    calls = with_local_time(_cleaning(spark, folder).dedup.kept())
+    return compliance.do_not_call_breaches(calls, load_lookups(Tables(spark, folder), ("outcome_codes",)))
+
+
 def data_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     return _cleaning(spark, folder).tagged_all().filter(F.size("checks") > 0).select(
         "batch_id", "src_row", "call_id", "checks"
@@ -265,6 +271,13 @@ def attendance_timesheet(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def payroll_month_close(spark: SparkSession, folder: str) -> DataFrame:
+    """The month-end payroll job; returns the written sheets."""
+    path = run_month_close(spark, Tables(spark, folder), fresh_output_dir(spark, "payroll_month_close"))
+    columns = [c.split()[0] for c in PAYROLL_SCHEMA.split(",")]
+    return spark.read.schema(PAYROLL_SCHEMA).parquet(path).select(*columns)
+
+
 def attendance_bonus_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     a = _attendance(spark, folder)
     return _att.bonus_eligibility(a.windows, a.lateness)

@@ -457,6 +457,14 @@ SELECT w.employee_id, w.shift_date, w.shift_code,
 FROM w LEFT JOIN r ON w.employee_id = r.employee_id AND w.shift_date = r.shift_date"""
 
 
+DO_NOT_CALL_BREACHES = _with_clean(f"""SELECT t.batch_id, t.src_row, q.customer_id, t.agent_id, t.local_ts, q.requested_at
+FROM tagged t
+JOIN (SELECT {_strip('customer_id')} AS customer_id, min(local_ts) AS requested_at
+      FROM tagged WHERE oc_l2 = 'Không làm phiền' AND local_ts IS NOT NULL GROUP BY ALL) q
+  ON {_strip('t.customer_id')} = q.customer_id AND q.customer_id <> ''
+WHERE t.direction = 'OUT' AND {_strip('t.parent_call_id')} = '' AND t.local_ts > q.requested_at""")
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL."""
     names = {
@@ -478,6 +486,6 @@ def reference_sql() -> dict[str, str]:
         "unruled_examples": UNRULED_EXAMPLES, "broken_transfers": BROKEN_TRANSFERS, "kpi_close_rate": KPI_CLOSE_RATE,
         "pseudonymize_names": PSEUDONYMIZE_NAMES, "generalize_dates": GENERALIZE_DATES,
         "operating_calendar": OPERATING_CALENDAR, "invalid_state_events": INVALID_STATE_EVENTS,
-        "leave_adjusted_shifts": LEAVE_ADJUSTED_SHIFTS,
+        "leave_adjusted_shifts": LEAVE_ADJUSTED_SHIFTS, "do_not_call_breaches": DO_NOT_CALL_BREACHES,
     }
     return names

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from switchyard.operators import agent_states as st
 from switchyard.operators import attendance as att
+from switchyard.plans.attendance import Attendance
 
 T = dt.datetime
 
@@ -98,3 +99,24 @@ def test_state_intervals_tile_and_sessions(spark):
     assert len(s) == 1 and s[0].login_ts == T(2026, 3, 3, 22, 0) and s[0].logout_ts == T(2026, 3, 4, 6, 0)
     # READY 22:01-23:30 and 00:30-00:40 start inside; the LOGIN at 00:40 is ignored but ends that state.
     assert s[0].not_ready_s == 3600 and s[0].ready_s == 5340 + 600
+
+
+def test_month_close_of_hand_made_shifts(spark, shifts):
+    march, april = [dt.date(2026, 3, d) for d in (3, 4, 5, 6)], [dt.date(2026, 4, d) for d in (7, 8, 9, 10)]
+    requests = [("e", march[0], "overtime", 1.0, "approved", "", T(2026, 3, 1)), ("e", march[2], "leave_day", 8.0, "approved", "", T(2026, 3, 1))]
+    tables = {
+        "work_shifts": shifts,
+        "shift_roster": roster(spark, *[("e", d, "S") for d in march], *[("p", d, "PT") for d in april], ("x", march[0], "S")),
+        # e: on time with 65 minutes more, absent, on leave, 15 minutes late. p: four arrivals without a departure.
+        "badge_scans": scans(spark, ("e", T(2026, 3, 3, 7, 25)), ("e", T(2026, 3, 3, 17, 35)), ("e", T(2026, 3, 6, 7, 45)), ("e", T(2026, 3, 6, 16, 30)),
+                             *[("p", T(2026, 4, d.day, 16, 58)) for d in april]),
+        "leave_requests": spark.createDataFrame(requests, "employee_id string, shift_date date, kind string, hours double, approval string, note string, submitted_at timestamp_ntz"),
+        "staff": spark.createDataFrame([("e", "full_time"), ("p", "part_time")], "employee_id string, contract string"),
+    }
+    close = Attendance(tables).month_close()
+    columns = ("employee_id", "month", "credit_days", "deduct_min", "leave_shifts", "absent_shifts", "approved_ot_h", "scans_over", "bonus_eligible")
+    assert sorted(tuple(r) for r in close.select(*columns).collect()) == [
+        ("e", dt.date(2026, 3, 1), 2.0, 15, 1, 1, 1.0, 0, True),
+        ("p", dt.date(2026, 4, 1), 4 * 270 / 480, 0, 0, 0, 0.0, 1, True),
+        ("x", dt.date(2026, 3, 1), None, 0, 0, 1, 0.0, 0, True),
+    ]
