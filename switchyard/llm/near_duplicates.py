@@ -206,8 +206,8 @@ def links(nodes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[
 
 
 def bitmap(s: np.ndarray) -> bytes:
-    """A bit for every shingle, by its low bits, in a map of four to eight times as many bits."""
-    bits = np.zeros(1 << max(3, (4 * len(s)).bit_length()), np.uint8)
+    """A bit for every shingle, by its low bits, in a map of two to four times as many bits."""
+    bits = np.zeros(1 << max(3, (2 * len(s)).bit_length()), np.uint8)
     bits[s & np.uint64(len(bits) - 1)] = 1
     return np.packbits(bits, bitorder="little").tobytes()
 
@@ -270,16 +270,20 @@ def _verify(percent: int):
     return task
 
 
-def _packed_sets(words: int):
+MADE = {"n": (len, pa.int64()), "bits": (bitmap, pa.binary()), "shingles": (np.ndarray.tobytes, pa.binary())}
+
+
+def _packed_sets(words: int, columns: list[str]):
+    """The node of every different set and the named columns of ``MADE``."""
+
     def task(batches):
         done: set[int] = set()
         for batch in batches:
             sets = {_node(s): s for s in _sets(batch, words)}
             fresh = [k for k in sets if k not in done]
             done.update(fresh)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(fresh, pa.int64()), pa.array([len(sets[k]) for k in fresh], pa.int64()), pa.array([bitmap(sets[k]) for k in fresh], pa.binary()),
-                 pa.array([sets[k].tobytes() for k in fresh], pa.binary())], ["node", "n", "bits", "shingles"])
+            made = [pa.array([MADE[c][0](sets[k]) for k in fresh], MADE[c][1]) for c in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(fresh, pa.int64()), *made], ["node", *columns])
 
     return task
 
@@ -314,14 +318,19 @@ def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (members.join(groups, "hub").select("hub", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("hub", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    sets = materialize(texts.join(members.select("text_key").distinct(), "text_key", "left_semi").select("text")
-                       .mapInArrow(_packed_sets(words), "node long, n long, bits binary, shingles binary").dropDuplicates(["node"]))
+
+    def sets_of(chosen: DataFrame, schema: str) -> DataFrame:
+        columns = [c.split()[0] for c in schema.split(", ")][1:]
+        return materialize(texts.join(chosen.select("text_key").distinct(), "text_key", "left_semi").select("text")
+                           .mapInArrow(_packed_sets(words, columns), schema).dropDuplicates(["node"]))
 
     def together(rows: DataFrame) -> DataFrame:
         return rows.repartition(*GROUP).sortWithinPartitions(*GROUP, "node")
 
-    screened = materialize(together(dealt.join(sets.select("node", "n", "bits"), "node")).mapInArrow(_screen(percent), "hub long, low int, high int, node long"))
-    similar = together(screened.join(sets.select("node", "shingles"), "node")).mapInArrow(_verify(percent), "a long, b long")
+    screened = materialize(together(dealt.join(sets_of(members, "node long, n long, bits binary"), "node")).mapInArrow(_screen(percent), "hub long, low int, high int, node long"))
+    # Whole sets are large, so only those that passed the screen are made.
+    sets = sets_of(members.join(screened.select("node"), "node", "left_semi"), "node long, shingles binary")
+    similar = together(screened.join(sets, "node")).mapInArrow(_verify(percent), "a long, b long")
     roots = connected_components(similar).select(F.col("id").alias("node"), "root")
 
     grouped = profile.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
