@@ -12,6 +12,8 @@ first scan. Shingles and sets are known by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -311,12 +313,18 @@ def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int
     members = materialize(found)
     members = members.union(members.select("hub", F.col("hub").alias("node"))).distinct()
     texts_of = profile.where("node is not null").groupBy("node").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"))
-    members = materialize(members.join(texts_of, "node"))
+    # Similar sets are at most one band of sizes apart, so each band of a group meets only itself and the next one.
+    band = F.floor(F.log("n") / (math.log(100 / percent) + 1e-6))
+    places = [F.struct(F.xxhash64("hub", b).alias("hub"), F.lit(lower).alias("lower")) for b, lower in ((band, True), (band - 1, False))]
+    placed = materialize(members.join(texts_of, "node").select("node", "text_key", "n", F.explode(F.array(*places)).alias("place"))
+                         .select("place.*", "node", "text_key", "n"))
 
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
-    groups = members.groupBy("hub").agg(blocks.alias("blocks"))
+    groups = (placed.groupBy("hub").agg(blocks.alias("blocks"), F.count("*").alias("size"), F.max("lower").alias("lower"))
+              .where("lower and size > 1").select("hub", "blocks"))
+    members = materialize(placed.join(groups, "hub").select("hub", "blocks", "node", "text_key"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (members.join(groups, "hub").select("hub", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = (members.select("hub", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("hub", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
     def sets_of(chosen: DataFrame, schema: str) -> DataFrame:
