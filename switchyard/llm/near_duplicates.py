@@ -329,7 +329,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int
 
     def sets_of(chosen: DataFrame, schema: str) -> DataFrame:
         columns = [c.split()[0] for c in schema.split(", ")][1:]
-        return materialize(texts.join(chosen.select("text_key").distinct(), "text_key", "left_semi").select("text")
+        # Once written, the keys have a known size, so whole texts are shuffled only if the keys are too many to broadcast.
+        keys = materialize(chosen.select("text_key").distinct())
+        return materialize(texts.join(keys, "text_key", "left_semi").select("text")
                            .mapInArrow(_packed_sets(words, columns), schema).dropDuplicates(["node"]))
 
     def together(rows: DataFrame) -> DataFrame:
