@@ -21,9 +21,10 @@ def packing_patterns(histogram: dict[int, int], size: int) -> list[tuple[int, li
     """How many sequences to fill with which lengths: (count, lengths).
 
     Lengths are placed longest first, all pieces of one length at a time, each
-    into the packs filled least so far if it fits there. Packs with the same
-    lengths are one entry with a count, so the work depends on the number of
-    distinct lengths and not on that of the pieces.
+    into the packs filled least so far if it fits there. Pieces that fit into
+    none open only as many packs as they fill. Packs with the same lengths are
+    one entry with a count, so the work depends on the number of distinct
+    lengths and not on that of the pieces.
     """
     packs: dict[int, list[tuple[int, list[int]]]] = defaultdict(list)
     for length in sorted(histogram, reverse=True):
@@ -31,7 +32,11 @@ def packing_patterns(histogram: dict[int, int], size: int) -> list[tuple[int, li
         while left:
             filled = min(packs, default=size)
             if filled + length > size:
-                packs[length].append((left, [length]))
+                each = size // length
+                if left >= each:
+                    packs[each * length].append((left // each, [length] * each))
+                if left % each:
+                    packs[left % each * length].append((1, [length] * (left % each)))
                 break
             count, pattern = packs[filled].pop()
             used = min(left, count)
