@@ -291,13 +291,14 @@ def _packed_sets(words: int, columns: list[str]):
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """One row per row of ``documents`` (doc_id, text): doc_id, n_shingles, component_id, text_key.
+    """One row per row of ``documents`` (doc_id, text): doc_id, n_shingles, component_id, text_key, root.
 
     Documents link when ``100 * shared >= percent * union`` over their sets of
     ``words``-word shingles; component_id is the smallest doc_id reachable by
     links. A null or blank text has no shingles and its own doc_id as group.
     Repeated rows stay and share their group; a null doc_id never names one.
     text_key is a hash of the text, which tells rows with one doc_id apart.
+    root names the group whatever the doc_ids are, and is null without shingles.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
@@ -346,14 +347,15 @@ def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int
     grouped = profile.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(names, "root", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key", "root")
 
 
 def one_of_each_group(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``documents`` with one row left of each near-duplicate group: that of the smallest doc_id.
     Rows without words stay, repeated ones once."""
     groups = near_duplicate_groups(documents, words, percent)
-    chosen = groups.groupBy("component_id", F.when(F.col("n_shingles") == 0, F.col("text_key")).alias("blank")).agg(
+    blank = F.when(F.col("root").isNull(), F.struct("doc_id", "text_key"))
+    chosen = groups.groupBy("root", blank.alias("blank")).agg(
         F.min(F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)), "doc_id", "text_key")).alias("row")).select("row.doc_id", "row.text_key")
     keyed = documents.withColumn("_text_key", F.xxhash64("text"))
     same = keyed["doc_id"].eqNullSafe(chosen["doc_id"]) & (keyed["_text_key"] == chosen["text_key"])
