@@ -1,15 +1,15 @@
 """Credentials in texts: known forms, and strings that their surroundings do not explain.
 
-Besides the fixed patterns, a string that follows a word such as "bearer" or
-"private key" is compressed by zstandard, primed with a dictionary of the text
-around it and of common identifiers. Names, paths and prose found nearby shrink
+Besides the fixed patterns, a long string near a word such as "bearer" or
+"private key", or assigned to a name that contains one, is compressed by
+zstandard, primed with a dictionary of the text around it and of common identifiers. Names, paths and prose found nearby shrink
 to a few bytes; a random credential costs nearly its full length and is reported.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 import pyarrow as pa
@@ -21,9 +21,16 @@ KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
+# A sensitive word with the rest of its name and what leads to a value.
 SENSITIVE = re.compile(
-    r"""(?:bearer|credentials?|authorization|auth|private[ _-]?key|access[ _-]?key|client[ _-]?secret|signature|passphrase|password|secret|token|api[ _-]?key)["']?[\x20\t]*+(?:[:=]|is)?[\x20\t]*+["']?([A-Za-z0-9+/_=-]{16,})""",
-    re.ASCII | re.IGNORECASE)
+    r"""(?:bearer|credential|auth|signature|pass(?:phrase|word|wd|code)|pwd|secret|token|jwt
+        |(?:private|access|api|encryption|signing|master|shared|account|storage|session|deploy|ssh)[ _-]?key)
+        [\w.-]*+["'\])]*+[\x20\t]*+(?:[:=]+>?|is\b)?[\x20\t]*+["']?""", re.ASCII | re.IGNORECASE | re.VERBOSE)
+# A whole quoted string without spaces, or a run of the characters that credentials are written in.
+VALUE = re.compile(r"""(?<![\w"'])["']([!#-&(-~]{16,}+)["']|([A-Za-z0-9+/_~-]++(?:\.[A-Za-z0-9+/_~-]++)*+={0,2})""", re.ASCII)
+NAME = re.compile(r"""["']?[\x20\t]{0,40}[:=]""")
+JOINTS = str.maketrans("", "", "_-.")
+NEAR = 24
 # Identifiers and values that often stand where a credential could.
 IDENTIFIERS = b""" access_token refresh_token client_id client_secret authorization authentication credentials
  configuration environment variable username password default example placeholder changeme localhost development
@@ -44,6 +51,24 @@ def novelty(text: str, start: int, end: int) -> float:
     return (len(primed.compress(value)) - len(primed.compress(b""))) / len(value)
 
 
+def candidates(text: str):
+    """Spans of the long values near a sensitive word, or assigned to a name that contains one."""
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    if not words:
+        return
+    begins = [a for a, _ in words]
+    for m in VALUE.finditer(text):
+        start, end = m.span(m.lastindex)
+        if end - start < 16:
+            continue
+        before = bisect_left(begins, end + NEAR) - 1
+        if before >= 0 and words[before][1] >= start - NEAR:
+            # Plain words with dots between them, or before a colon or equals sign, are a name and no value.
+            plain = m.lastindex == 2 and m[2].translate(JOINTS).isalpha()
+            if not (plain and ("." in m[2] or NAME.match(text, end))):
+                yield start, end
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) in code points, by start and then kind. An empty or null text has none."""
     text = text or ""
@@ -52,9 +77,9 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
     known = sorted(spans)
     begins, reach = [a for a, _, _ in known], list(accumulate((b for _, b, _ in known), max, initial=-1))
-    for m in SENSITIVE.finditer(text):
-        start, end = m.span(1)
-        if reach[bisect_left(begins, end)] <= start and novelty(text, start, end) >= LEAST_NOVELTY:
+    for start, end in candidates(text):
+        covered = reach[bisect_right(begins, start)] >= end
+        if not covered and novelty(text, start, end) >= LEAST_NOVELTY:
             spans.append((start, end, "novel"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
