@@ -90,7 +90,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures of every document and whether it passes the threshold table."""
-    judged = quality_rules(_table(spark, folder, "documents").select("doc_id", "text"))
+    judged = quality_rules(_table(spark, folder, "documents").select("doc_id", "text", "lang"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
                          (~failed & F.col("kept")).alias("kept"))
