@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,20 @@ TEMPLATES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 ]
 
+GNU_NOTICE = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
+              "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+# Longer notices and whole licences, which run over many lines.
+PASSAGES = [
+    ("GPL-2.0", GNU_NOTICE.format("General Public", "2")),
+    ("GPL-3.0", GNU_NOTICE.format("General Public", "3")),
+    ("LGPL-2.1", GNU_NOTICE.format("Lesser General Public", "2.1")),
+    ("LGPL-3.0", GNU_NOTICE.format("Lesser General Public", "3")),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    *((path.stem, path.read_text(encoding="utf-8")) for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))),
+]
+# A template moves over a text in steps of this share of its length, or word by word if it is short.
+STEPS = 32
+
 
 def bigrams_of(text: str) -> list[str]:
     """The distinct word pairs of a template, normalised like the texts."""
@@ -32,15 +49,60 @@ def bigrams_of(text: str) -> list[str]:
     return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:], strict=False)))
 
 
+def _words(text: str) -> str:
+    return f"split(trim(regexp_replace(lower({text}), '[^a-z0-9]+', ' ')), ' ')"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``, computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def passages(templates: list[tuple[str, str]], least: float) -> Column:
+    """An array of (license, dice, line): the closest stretch of the column ``text`` for each licence, across line breaks.
+
+    Only bigrams that occur in a template are looked at. A stretch as long as the
+    template can be close enough only if it holds ``least / (2 - least)`` of the
+    template's bigrams, so most texts are compared with none. Where stretches of
+    several licences overlap, the one that shares most with its template counts.
+    """
+    known, tried = set(), []
+    for order, (name, text) in enumerate(templates):
+        grams = bigrams_of(text)
+        if not grams:
+            continue
+        known.update(grams)
+        length = len("".join(c if c.isascii() and c.isalnum() else " " for c in text).split()) - 1
+        needed, step = math.ceil(least / (2 - least) * len(grams)), max(1, length // STEPS)
+        own = ", ".join(f"'{g}'" for g in grams)
+        starts = (f"array_distinct(transform(filter(zip_with(slice(p, 1, size(p) - {needed - 1}), slice(p, {needed}, size(p)), "
+                  f"(a, z) -> if(z.i - a.i < {length}, a.i, null)), a -> a is not null), a -> a div {step} * {step}))")
+        shared = f"size(array_distinct(transform(filter(p, x -> x.i >= s and x.i < s + {length}), x -> x.g)))"
+        size = f"size(array_distinct(slice(grams, cast(s + 1 as int), {length})))"
+        scored = _let("n", shared, f"named_struct('dice', 2D * n / ({size} + {len(grams)}), 'shared', n, 'order', {-order}, 'license', '{name}', 'at', s, 'length', {length})")
+        best = f"if(size(p) < {needed}, null, array_max(transform({starts}, s -> {scored})))"
+        tried.append(f"if(size(hits) < {needed}, null, {_let('p', f'filter(hits, x -> x.g in ({own}))', best)})")
+    everything = ", ".join(f"'{g}'" for g in sorted(known))
+    hits = f"filter(transform(grams, (g, i) -> if(g in ({everything}), named_struct('i', i, 'g', g), null)), x -> x is not null)"
+    better = "(o.shared > m.shared or o.shared = m.shared and (o.dice > m.dice or o.dice = m.dice and o.order > m.order))"
+    # Of one licence only the best stretch is told, of overlapping ones only that with most in common.
+    chosen = f"filter(found, m -> not exists(found, o -> {better} and (o.license = m.license or o.at < m.at + m.length and m.at < o.at + o.length)))"
+    told = f"transform({chosen}, m -> named_struct('license', m.license, 'dice', m.dice, 'line', array_join(slice(words, cast(m.at + 1 as int), m.length + 1), ' ')))"
+    found = _let("found", f"filter(array({', '.join(tried)}), m -> m.dice >= {least}D)", told)
+    grams = "zip_with(words, slice(words, 2, size(words)), (a, b) -> concat_ws(' ', a, b))"
+    return F.expr(_let("words", _words("coalesce(text, '')"), _let("grams", grams, _let("hits", hits, found))))
+
+
 def license_scan(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_DICE) -> DataFrame:
     """``documents`` with ``licenses``: an array of (license, dice, line), one entry for each line of the text that
-    states a licence, in order.
+    states a licence, in order, and then one for each other licence that a stretch of the text states: within a
+    longer line, or over several. Its line is that stretch in lower case, without punctuation.
 
     Lines are lower-cased and stripped of all but ASCII letters and digits. Two
     bigram sets of sizes a and b can reach a Dice coefficient d only if
     ``a >= b * d / (2 - d)`` and the reverse, so a line is compared only with
     templates of a fitting size, and most lines with none. The best template of a line
-    is reported, the first listed among equals. A text without such lines,
+    is reported, the first listed among equals. A text without licences,
     null or empty, has an empty array.
     """
     sized = [(name, bigrams_of(text)) for name, text in templates]
@@ -74,4 +136,7 @@ def license_scan(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLA
         return bind(found, lambda m: F.when(m["dice"] >= least, F.struct(m["license"].alias("license"), m["dice"].alias("dice"), line.alias("line"))))
 
     lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\r?\n")
-    return documents.withColumn("licenses", F.filter(F.transform(lines, matched), lambda m: m.isNotNull()))
+    stated = F.filter(F.transform(lines, matched), lambda m: m.isNotNull())
+    wide = passages([*templates, *PASSAGES], least)
+    return documents.withColumn("licenses", bind(stated, lambda own: F.concat(
+        own, F.filter(wide, lambda m: ~F.array_contains(own["license"], m["license"])))))
