@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchyard.llm.byte_pieces import encode_and_decode_bytes
 from switchyard.llm.classify import labelled_texts, score_quality, score_toxicity, train_toxicity
 from switchyard.llm.licenses import license_scan
 from switchyard.llm.near_duplicates import near_duplicate_groups
@@ -19,6 +20,7 @@ from switchyard.llm.word_pieces import encode_and_decode
 from switchyard.session import fresh_output_dir
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.5
 
@@ -102,8 +104,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
-def tokenizer_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of every document's ids and of the text they decode to."""
-    return encode_and_decode(_table(spark, folder, "documents"), tokenizer_file()).select(
+def _round_trip_digests(coded: DataFrame) -> DataFrame:
+    return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenizer_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's ids and of the text they decode to."""
+    return _round_trip_digests(encode_and_decode(_table(spark, folder, "documents"), tokenizer_file()))
+
+
+def byte_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level ids and of the bytes they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
+    return _round_trip_digests(encode_and_decode_bytes(_table(spark, folder, "documents"), ranks))
