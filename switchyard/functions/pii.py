@@ -29,6 +29,13 @@ DETECTORS = {
 DEFAULT_SCAN = ("EMAIL", "CCCD", "CARD", "PHONE", "IP")
 
 
+def check_detectors(detectors) -> None:
+    """Fail, naming them, on detectors that do not exist."""
+    unknown = [d for d in detectors if d not in DETECTORS]
+    if unknown:
+        raise ValueError(f"unknown detectors: {', '.join(unknown)}")
+
+
 def _luhn_ok(match: Column) -> Column:
     return F.coalesce(F.call_function("luhn_check", F.regexp_replace(match, r"(?U)\D", "")), F.lit(False))
 

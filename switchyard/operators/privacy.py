@@ -9,12 +9,13 @@ continue, never renumber.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from switchyard.functions.names import name_replacer
 from switchyard.functions.pii import (
     DEFAULT_SCAN,
     DETECTORS,
@@ -28,9 +29,6 @@ from switchyard.functions.text import identity_key, is_blank, nfc, strip_ws
 from switchyard.operators.ordering import running_total
 
 ALIAS_PREFIX = "Agent"
-# Largest known-name list applied as one literal array; longer lists go
-# through a join on four-character shingles that finds each text's candidates.
-NAME_LIST_LIMIT = 2000
 MIN_NAME_CHARS = 4
 
 
@@ -100,55 +98,12 @@ def known_names(people: DataFrame, aliases: DataFrame, name_col: str = "full_nam
     )
 
 
-def _apply_names(text: Column, names: Column) -> Column:
-    """Fold the (name, alias) array over ``text``: struct(text, replacements)."""
-    init = F.struct(text.alias("t"), F.lit(0).cast("bigint").alias("c"))
-
-    def step(acc, x):
-        removed = F.length(acc["t"]) - F.length(F.replace(acc["t"], x["n"], F.lit("")))
-        return F.struct(
-            F.replace(acc["t"], x["n"], x["a"]).alias("t"),
-            (acc["c"] + F.coalesce(F.floor(removed / F.length(x["n"])), F.lit(0)).cast("bigint")).alias("c"),
-        )
-
-    return F.aggregate(names, init, step)
-
-
-def with_names_replaced(df: DataFrame, text_col: str, names: DataFrame, out: str, count: str) -> DataFrame:
+def with_names_replaced(df: DataFrame, text_col: str, replacer: Callable[[Column], Column], out: str, count: str) -> DataFrame:
     """Replace known names in ``text_col``, longest first (ties in code-point
-    order), each on the previous result; counts replacements.
-
-    Up to :data:`NAME_LIST_LIMIT` names are applied as one literal array. A
-    longer list is matched through four-character shingles: each distinct
-    text gets only the names whose first four characters occur in it.
-    """
-    listed = names.orderBy(F.length("name").desc(), F.col("name")).limit(NAME_LIST_LIMIT + 1).collect()
-    text = F.col(text_col)
-    if len(listed) <= NAME_LIST_LIMIT:
-        if not listed:
-            return df.withColumns({out: text, count: F.lit(0).cast("bigint")})
-        arr = F.array(*[F.struct(F.lit(r["name"]).alias("n"), F.lit(r["alias"]).alias("a")) for r in listed])
-        res = _apply_names(text, arr)
-        # One generated-code match over all names spares the (interpreted) fold
-        # for the many texts that contain none of them.
-        any_name = "|".join(re.escape(r["name"]) for r in listed)
-        untouched = F.struct(text.alias("t"), F.lit(0).cast("bigint").alias("c"))
-        df = df.withColumn("_nr", F.when(F.coalesce(text.rlike(any_name), F.lit(False)), res).otherwise(untouched))
-        return df.withColumns({out: F.col("_nr.t"), count: F.col("_nr.c")}).drop("_nr")
-    texts = df.select(text.alias("_text")).filter(F.length("_text") >= MIN_NAME_CHARS).distinct()
-    grams = texts.select("_text", F.explode(F.sequence(F.lit(1), F.length("_text") - MIN_NAME_CHARS + 1)).alias("_p")).select(
-        "_text", F.substring("_text", F.col("_p"), MIN_NAME_CHARS).alias("_g")
-    ).distinct()
-    keyed = names.withColumn("_g", F.substring("name", 1, MIN_NAME_CHARS))
-    cand = grams.join(keyed, "_g", "inner").filter(F.col("_text").contains(F.col("name")))
-    per_text = cand.groupBy("_text").agg(
-        F.array_sort(F.collect_set(F.struct((-F.length("name")).alias("_l"), F.col("name").alias("n"), F.col("alias").alias("a")))).alias("_names")
-    )
-    per_text = per_text.withColumn("_nr", _apply_names(F.col("_text"), F.col("_names"))).select("_text", "_nr")
-    j = df.join(per_text, text == F.col("_text"), "left")
-    return j.withColumns(
-        {out: F.coalesce(F.col("_nr.t"), text), count: F.coalesce(F.col("_nr.c"), F.lit(0).cast("bigint"))}
-    ).drop("_text", "_nr")
+    order), each on the previous result; counts replacements. ``replacer`` comes
+    from :func:`switchyard.functions.names.name_replacer`."""
+    found = df.withColumn("_nr", replacer(F.col(text_col)))
+    return found.withColumns({out: F.col("_nr.text"), count: F.col("_nr.n")}).drop("_nr")
 
 
 def with_scan(df: DataFrame, text_col: str, out: str, detectors=DEFAULT_SCAN, hits_prefix: str = "hits_") -> DataFrame:
@@ -165,17 +120,17 @@ def with_scan(df: DataFrame, text_col: str, out: str, detectors=DEFAULT_SCAN, hi
     return df.withColumn(out, F.col(cur)).drop(*stage_cols)
 
 
-def scrub_texts(df: DataFrame, text_col: str, names: DataFrame | None, out: str = "text_out") -> DataFrame:
-    """Known names first (when given), then the five detectors. Adds ``out``,
+def scrub_texts(df: DataFrame, text_col: str, names: DataFrame | None, out: str = "text_out", detectors=DEFAULT_SCAN) -> DataFrame:
+    """Known names first (when given), then the detectors. Adds ``out``,
     ``hits`` (detector replacements) and per-stage ``hits_*`` columns."""
     src = text_col
     if names is not None:
-        df = with_names_replaced(df, text_col, names, "_named", "hits_NAME")
+        df = with_names_replaced(df, text_col, name_replacer(names), "_named", "hits_NAME")
         src = "_named"
     else:
         df = df.withColumn("hits_NAME", F.lit(0).cast("bigint"))
-    df = with_scan(df, src, out)
-    total = sum((F.coalesce(F.col(f"hits_{d}"), F.lit(0)) for d in DEFAULT_SCAN), F.lit(0))
+    df = with_scan(df, src, out, detectors)
+    total = sum((F.coalesce(F.col(f"hits_{d}"), F.lit(0)) for d in detectors), F.lit(0))
     df = df.withColumn("hits", F.when(F.col(text_col).isNull(), F.lit(0)).otherwise(total).cast("bigint"))
     return df.drop("_named") if names is not None else df
 
@@ -256,7 +211,7 @@ METHODS = ("pseudonym", "token", "mask", "redact", "year", "month", "drop", KEEP
 
 
 def apply_policy(df: DataFrame, table: str, policy: dict[str, dict], secret: str, aliases: DataFrame,
-                 names: DataFrame, auto_scan: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+                 replacer: Callable[[Column], Column], auto_scan: bool = True, detectors=DEFAULT_SCAN) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Anonymise one table. Returns (anonymised rows, change report, scan hits).
 
     Pseudonym columns are resolved first (their aliases come from ``aliases``),
@@ -280,9 +235,9 @@ def apply_policy(df: DataFrame, table: str, policy: dict[str, dict], secret: str
     scanned = [c for c, m in methods.items() if m == SCAN]
     hits = []
     for c in scanned:
-        work = with_names_replaced(work, c, names, f"_named_{c}", f"_hn_{c}")
-        work = with_scan(work, f"_named_{c}", f"_new_{c}", hits_prefix=f"_h_{c}_")
-        hits.append((c, f"_hn_{c}", [f"_h_{c}_{d}" for d in DEFAULT_SCAN]))
+        work = with_names_replaced(work, c, replacer, f"_named_{c}", f"_hn_{c}")
+        work = with_scan(work, f"_named_{c}", f"_new_{c}", detectors, f"_h_{c}_")
+        hits.append((c, f"_hn_{c}", [f"_h_{c}_{d}" for d in detectors]))
     exprs = {}
     for c, m in methods.items():
         rule = policy.get(c, {})
@@ -323,7 +278,7 @@ def apply_policy(df: DataFrame, table: str, policy: dict[str, dict], secret: str
         F.lit(None).cast("string").alias("method"), F.col("_rows").alias("n_rows"), F.lit(0).cast("bigint").alias("changed"))
     hit_rows = [F.struct(F.lit("NAME").alias("detector"), F.col(f"_sum{hn}").alias("hits")) for _, hn, _ in hits] + [
         F.struct(F.lit(d).alias("detector"), F.col(f"_sum{h}").alias("hits"))
-        for _, _, hs in hits for d, h in zip(DEFAULT_SCAN, hs)
+        for _, _, hs in hits for d, h in zip(detectors, hs)
     ]
     if hit_rows:
         scan_hits = summary.select(F.explode(F.array(*hit_rows)).alias("h")).groupBy("h.detector").agg(

@@ -24,6 +24,8 @@ from switchyard.operators.calls import (
     raw_calls,
     tag_calls,
 )
+from switchyard.session import materialize
+from switchyard.sources.files import days_without_file, export_files, read_batches, require_columns
 from switchyard.sources.lookups import Lookups, broadcast_if_small, load_lookups
 from switchyard.sources.tables import Tables
 
@@ -48,7 +50,8 @@ class CallCleaning:
         self.tables = tables
         self.rules = rules
         self._lookups = lookups
-        self.raw = raw_calls(tables["call_log"] if call_log is None else call_log)
+        self.source = require_columns(tables["call_log"] if call_log is None else call_log)
+        self.raw = raw_calls(self.source)
 
     @cached_property
     def lookups(self) -> Lookups:
@@ -57,20 +60,25 @@ class CallCleaning:
 
     @cached_property
     def dedup(self) -> Deduplication:
-        return Deduplication(self.raw)
+        return Deduplication(self.source)
 
     def tagged_all(self) -> DataFrame:
         """Every raw row with every rule column, before deduplication."""
         return tag_calls(self.raw, self.lookups, self.rules)
 
+    def kept(self) -> DataFrame:
+        """The rows left by deduplication, nulls read as ``""``."""
+        return raw_calls(self.dedup.kept())
+
     def clean_tagged(self) -> DataFrame:
         """Kept rows with every rule column."""
-        return tag_calls(self.dedup.kept(), self.lookups, self.rules)
+        return tag_calls(self.kept(), self.lookups, self.rules)
 
     def clean(self) -> DataFrame:
         return project_clean(self.clean_tagged())
 
     def rejected(self) -> DataFrame:
+        """The removed rows with their values as they came."""
         return self.dedup.rejected()
 
     def raw_counts(self) -> DataFrame:
@@ -81,13 +89,6 @@ def _write_partitions(df: DataFrame, path: str, by: str = "batch_id") -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
 
 
-def _existing_partitions(spark: SparkSession, path: str, by: str) -> set[str]:
-    try:
-        return {r[0] for r in spark.read.parquet(path).select(by).distinct().collect()}
-    except Exception:
-        return set()
-
-
 def run_cleaning(spark: SparkSession, tables: Tables, out_dir: str, rules: Rules = DEFAULT_RULES,
                  call_log: DataFrame | None = None, lookups: Lookups | None = None) -> dict[str, str]:
     """Clean a call log and write its outputs under ``out_dir``.
@@ -143,6 +144,32 @@ def run_cleaning(spark: SparkSession, tables: Tables, out_dir: str, rules: Rules
     return paths
 
 
+def run_export_cleaning(spark: SparkSession, landing: str, tables: Tables, out_dir: str, start: dt.date | None = None,
+                        end: dt.date | None = None, rules: Rules = DEFAULT_RULES) -> dict[str, str]:
+    """Clean the export files in ``landing`` of an inclusive date range (default: all of them).
+
+    Writes the outputs of :func:`run_cleaning` and ``audit/missing_days``, each
+    site's dates in the range without a file; such a date stops nothing. The
+    files are parsed once, and only read. Fails before writing anything when
+    a file lacks required columns or the range is reversed.
+    """
+    files = export_files(spark, landing)
+    first, last = files.agg(F.min("run_date"), F.max("run_date")).first()
+    start, end = start or first, end or last
+    if start is None:
+        raise FileNotFoundError(f"no call-log export files in {landing}")
+    if end < start:
+        raise ValueError(f"end {end} is before start {start}")
+    # One path per file and day, as Spark's own reader lists them.
+    paths = [r.path for r in files.where(F.col("run_date").between(start, end)).select("path").collect()]
+    if not paths:
+        raise FileNotFoundError(f"no call-log export files from {start} to {end} in {landing}")
+    written = run_cleaning(spark, tables, out_dir, rules, call_log=materialize(read_batches(spark, paths)))
+    written["audit/missing_days"] = f"{out_dir.rstrip('/')}/audit/missing_days"
+    days_without_file(files, start, end).write.mode("overwrite").parquet(written["audit/missing_days"])
+    return written
+
+
 def run_days(spark: SparkSession, tables: Tables, out_dir: str, start: dt.date, end: dt.date,
              rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Clean an inclusive date range of daily batches and grade each site-day.

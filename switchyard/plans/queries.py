@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.config import DEFAULT_RULES
+from switchyard.functions.names import name_replacer
 from switchyard.functions.text import note_key
 from switchyard.operators import audit, compliance
 from switchyard.operators.calls import (
@@ -33,8 +34,9 @@ from switchyard.operators import kpi as _kpi
 from switchyard.plans.scorecard import Kpis, run_scorecard
 from switchyard.functions import pii as _pii
 from switchyard.operators import privacy as _privacy
-from switchyard.plans.anonymisation import run_anonymisation, secret_of
+from switchyard.plans.anonymisation import TEXT_SUFFIX, release_staff, run_anonymisation, secret_of
 from switchyard.session import fresh_output_dir
+from switchyard.sources.files import split_lines
 from switchyard.sources.lookups import load_lookups, repeated_lookup_keys
 from switchyard.sources.lookups import operating_calendar as _calendar
 from switchyard.sources.tables import Tables
@@ -98,7 +100,7 @@ def out_of_hours_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def do_not_call_breaches(spark: SparkSession, folder: str) -> DataFrame:
     """Outbound calls to customers who had asked not to be called again."""
-    calls = with_local_time(_cleaning(spark, folder).dedup.kept())
+    calls = with_local_time(_cleaning(spark, folder).kept())
     return compliance.do_not_call_breaches(calls, load_lookups(Tables(spark, folder), ("outcome_codes",)))
 
 
@@ -310,6 +312,12 @@ def unbalanced_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return _st.unbalanced_sessions(a.windows, a.tables["extension_map"], a.intervals)
 
 
+def calls_outside_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls that an extension handled while its agent was not logged in."""
+    calls = with_local_time(_cleaning(spark, folder).kept())
+    return compliance.calls_outside_sessions(calls, _attendance(spark, folder).sessions)
+
+
 def state_time_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _st.state_time_totals(_attendance(spark, folder).intervals)
 
@@ -450,6 +458,15 @@ def scrub_call_notes(spark: SparkSession, folder: str) -> DataFrame:
     return _privacy.scrub_texts(calls, "note", names, "note_out").select("batch_id", "src_row", "note_out", "hits")
 
 
+def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the text files, with known names and personal data replaced."""
+    t = Tables(spark, folder)
+    _, names = _staff_names(t)
+    lines = split_lines(t["text_files"].where(F.col("file_name").rlike(TEXT_SUFFIX)))
+    return _privacy.scrub_texts(lines, "text", names, "line_out").select(
+        "file_name", "line_no", "line_out", F.col("hits_NAME").alias("names_replaced"), "hits")
+
+
 def pii_scan_hits(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     _, names = _staff_names(t)
@@ -503,7 +520,7 @@ def replace_known_names(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     _, names = _staff_names(t)
     req = t["leave_requests"].select("employee_id", "shift_date", "kind", "note")
-    return _privacy.with_names_replaced(req, "note", names, "note_out", "names_replaced")
+    return _privacy.with_names_replaced(req, "note", name_replacer(names), "note_out", "names_replaced")
 
 
 PROFILE_ORDER = {
@@ -537,6 +554,14 @@ def anonymize_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def anonymized_releases(spark: SparkSession, folder: str, secret: str = "trial-secret", cut: dt.date = dt.date(2026, 3, 2)) -> DataFrame:
+    """The HR list released twice: the staff hired before ``cut``, then everybody, with the first release's aliases continued."""
+    staff, out = Tables(spark, folder)["staff"], fresh_output_dir(spark, "anonymized_releases")
+    for number, people in ((1, staff.where(F.col("hire_date") < F.lit(cut))), (2, staff)):
+        release_staff(spark, people, f"{out}/alias_map", secret).write.parquet(f"{out}/releases/release={number}")
+    return spark.read.parquet(f"{out}/releases").select("release", "employee_id", "full_name", "agent_id", "team", "project", "hire_month")
+
+
 def pii_change_report(spark: SparkSession, folder: str) -> DataFrame:
     paths = run_anonymisation(spark, Tables(spark, folder), fresh_output_dir(spark, "pii_change_report"), secret_of(spark))
     return spark.read.parquet(paths["change_report"]).select("source_table", "column_name", "method", "n_rows", "changed")

@@ -8,8 +8,14 @@ deduplication, so every row is tagged with its batch (the file stem without the
 from __future__ import annotations
 
 import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import pairwise
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.sources.tables import CALL_LOG_COLUMNS
@@ -37,36 +43,90 @@ def read_raw_csv(spark: SparkSession, paths, multi_line: bool = False) -> DataFr
     """Headed UTF-8 CSV (an optional byte-order mark is skipped) read with every
     column as text. Missing cells are empty strings, never nulls, so that ``NA``
     and similar tokens stay text and blanks compare as ``""``."""
-    reader = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("encoding", "UTF-8")
+    df = _csv(spark, multi_line).option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(paths)
+    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
+
+
+def _csv(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    return (
+        spark.read.option("encoding", "UTF-8")
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", False)
     )
-    df = reader.csv(paths)
-    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
 
 
-def read_batches(spark: SparkSession, paths, multi_line: bool = False) -> DataFrame:
-    """Scan many call-log files at once, each its own batch, numbering lines from 2.
+# Columns read per export file; a file with more is refused.
+MAX_COLUMNS = 64
+
 
-    Line order within a file is recovered from the split start and a scan-order
-    id, then ranked per file; the window is partitioned by file so that no
-    single task sees more than one file.
+def _named_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Raw records (file, cells by position) as rows with named columns and record numbers.
+
+    A file is read by one task from start to end, so its first record is its
+    header, and numbering it takes no shuffle.
     """
-    df = read_raw_csv(spark, paths, multi_line)
-    df = df.withColumn("_file", F.col("_metadata.file_path")).withColumn(
-        "_block", F.col("_metadata.file_block_start")
-    ).withColumn("_scan", F.monotonically_increasing_id())
-    order = Window.partitionBy("_file").orderBy("_block", "_scan")
-    df = df.withColumn("batch_id", batch_of(F.col("_file"))).withColumn(
-        "src_row", (F.row_number().over(order) + 1).cast("bigint")
-    )
-    return require_columns(df.drop("_file", "_block", "_scan"))
+    current, places, record = None, [], 1
+    for batch in batches:
+        files = batch.column(0)
+        begins = [0, *(np.flatnonzero(pc.not_equal(files[1:], files[:-1])) + 1)] if len(batch) else []
+        for begin, end in pairwise([*begins, len(batch)]):
+            part = batch.slice(begin, end - begin)
+            if files[begin].as_py() != current:
+                current, record = files[begin].as_py(), 1
+                header = [(c[0].as_py() or "").lstrip("\ufeff").strip('"') for c in part.columns[1:]]
+                missing = [c for c in CALL_LOG_COLUMNS if c not in header]
+                if missing:
+                    raise MissingColumnsError(f"{current}: missing columns: {', '.join(missing)}")
+                if header[-1]:
+                    raise ValueError(f"{current}: more than {MAX_COLUMNS} columns")
+                places = [1 + header.index(c) for c in CALL_LOG_COLUMNS]
+                part = part.slice(1)
+            numbers = np.arange(record + 1, record + 1 + len(part))
+            record += len(part)
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(numbers), *(pc.fill_null(part.column(i), "") for i in places)],
+                                             ["file", "src_row", *CALL_LOG_COLUMNS])
+
+
+def read_batches(spark: SparkSession, paths) -> DataFrame:
+    """Call-log export files as (batch_id, src_row and the raw columns), every file its own batch.
+
+    Columns are found by each file's own header, so files may order them
+    differently; other columns are left out. src_row is the record's number in
+    its file, the first being 2; line breaks inside a cell don't count. A file
+    that lacks required columns fails the read, named with them: here if it is
+    the first one, else as soon as it is read.
+    """
+    require_columns(read_raw_csv(spark, paths, multi_line=True))
+    cells = [f"_c{i}" for i in range(MAX_COLUMNS + 1)]
+    records = _csv(spark, multi_line=True).schema(", ".join(f"{c} string" for c in cells)).csv(paths)
+    rows = records.select(F.col("_metadata.file_path").alias("file"), *cells).mapInArrow(
+        _named_rows, "file string, src_row long, " + ", ".join(f"{c} string" for c in CALL_LOG_COLUMNS))
+    return rows.select(batch_of(F.col("file")).alias("batch_id"), "src_row", *CALL_LOG_COLUMNS)
+
+
+def whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, path, content: binary) of every file in ``folder``; empty files, which Spark's reader leaves out, have null content."""
+    read = spark.read.format("binaryFile").load(folder)
+    paths = [(unquote(path).rsplit("/", 1)[-1], unquote(path)) for path in read.inputFiles()]
+    listed = spark.createDataFrame(paths, "file_name string, path string")
+    return listed.join(read.select(F.regexp_extract("path", "[^/]*$", 0).alias("file_name"), "content"), "file_name", "left")
+
+
+def export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, batch_id, site, run_date) of the call-log export files in ``folder``; only the listing is read.
+    A file of no bytes counts as none."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "call_log_*.csv").load(folder).select("path", batch_of(F.col("path")).alias("batch_id"))
+    name = F.col("batch_id")
+    return listed.select("path", "batch_id", F.regexp_extract(name, r"^(.*)_[^_]*$", 1).alias("site"),
+                         F.regexp_extract(name, "[^_]*$", 0).try_cast("date").alias("run_date"))
+
+
+def days_without_file(files: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """(site, run_date) of every site in ``files`` and date of the inclusive range that has no file."""
+    days = F.explode(F.sequence(F.lit(start), F.lit(end))).alias("run_date")
+    return files.select("site").distinct().select("site", days).join(files, ["site", "run_date"], "left_anti")
 
 
 def day_paths(root: str, start: dt.date, end: dt.date, pattern: str = "call_log_*_{date}.csv") -> list[tuple[dt.date, str]]:
@@ -84,14 +144,28 @@ def day_paths(root: str, start: dt.date, end: dt.date, pattern: str = "call_log_
     ]
 
 
+# Everything that ends a line of text; a carriage return and line feed together end one.
+LINE_END = r"\r\n|[\n\x0B\f\r\x1C-\x1E\x{85}\x{2028}\x{2029}]"
+
+
+def split_lines(files: DataFrame, file: str = "file_name", content: str = "content") -> DataFrame:
+    """(``file``, line_no, text, line_end) for every line of whole texts, numbered from 1.
+
+    An end at the close of a text opens no further line, and an empty or null
+    text has none. The lines are then spread, so that scanning them is shared
+    by all tasks even where one file holds most lines.
+    """
+    lines = F.split(F.col(content), LINE_END, -1)
+    # What follows the last end is a line only if there is anything.
+    lines = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+    ends = F.regexp_extract_all(F.col(content), F.lit(LINE_END), 0)
+    rows = files.select(file, F.posexplode(F.arrays_zip(lines.alias("text"), ends.alias("line_end"))).alias("line_no", "line"))
+    return rows.select(file, (F.col("line_no") + 1).cast("long").alias("line_no"), "line.text", F.coalesce("line.line_end", F.lit("")).alias("line_end")).repartition(
+        file, "line_no")
+
+
 def read_lines(spark: SparkSession, paths) -> DataFrame:
     """Plain-text files (``.txt``, ``.log``, ``.md``, ``.json``) as one row per
-    line, with the file and its line number starting at 1."""
-    df = spark.read.text(paths).withColumn("file", F.col("_metadata.file_path"))
-    df = df.withColumn("_block", F.col("_metadata.file_block_start")).withColumn(
-        "_scan", F.monotonically_increasing_id()
-    )
-    order = Window.partitionBy("file").orderBy("_block", "_scan")
-    return df.withColumn("line_no", F.row_number().over(order).cast("bigint")).select(
-        "file", "line_no", F.col("value").alias("text")
-    )
+    line, with the file and its line number starting at 1. Each file is read whole."""
+    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
+    return split_lines(files, "file", "value").drop("line_end")

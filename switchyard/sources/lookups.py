@@ -136,7 +136,7 @@ def load_lookups(tables: Tables, keyed: tuple[str, ...] = KEYED) -> Lookups:
     ext, oc, camp, ws = tables["extension_map"], tables["outcome_codes"], tables["campaigns"], tables["work_shifts"]
     found = _cutoff_row(ws)
     if keyed:
-        found = found.unionByName(repeated_lookup_keys(ext, oc).where(F.col("source_table").isin(*keyed)).limit(20))
+        found = found.unionByName(repeated_lookup_keys(ext, oc).where(F.col("source_table").isin(*keyed)))
     rows = found.collect()
     dup = [r for r in rows if r.source_table != "work_shifts"]
     if dup:

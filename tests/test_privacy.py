@@ -2,12 +2,14 @@
 
 import hashlib
 import hmac
+import random
 import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
 
 from switchyard.functions import pii
+from switchyard.functions.names import name_replacer
 from switchyard.operators import privacy
 from switchyard.operators.ordering import running_total
 
@@ -66,18 +68,39 @@ def test_alias_numbering_and_update(spark):
     assert again.filter("is_new").count() == 0
 
 
-def test_names_longest_first_both_paths(spark, monkeypatch):
+def replaced_plainly(text, names):
+    count = 0
+    for name, alias in sorted(names, key=lambda n: (-len(n[0]), n[0])):
+        count += text.count(name)
+        text = text.replace(name, alias)
+    return text, count
+
+
+def test_names_longest_first(spark):
     # Made-up names for the test only.
     names = spark.createDataFrame([("Lan Anh", "Agent_001"), ("Nguyễn Lan Anh", "Agent_002")], "name string, alias string")
     notes = spark.createDataFrame([("gọi Nguyễn Lan Anh và Lan Anh",), ("",), (None,)], "note string")
-    a = privacy.with_names_replaced(notes, "note", names, "o", "n").collect()
-    monkeypatch.setattr(privacy, "NAME_LIST_LIMIT", 1)
-    b = privacy.with_names_replaced(notes, "note", names, "o", "n").collect()
-    for res in (a, b):
-        r = {x.note: x for x in res}
-        assert r["gọi Nguyễn Lan Anh và Lan Anh"].o == "gọi Agent_002 và Agent_001"
-        assert r["gọi Nguyễn Lan Anh và Lan Anh"].n == 2
-        assert r[""].n == 0
+    r = {x.note: x for x in privacy.with_names_replaced(notes, "note", name_replacer(names), "o", "n").collect()}
+    assert r["gọi Nguyễn Lan Anh và Lan Anh"].o == "gọi Agent_002 và Agent_001"
+    assert r["gọi Nguyễn Lan Anh và Lan Anh"].n == 2
+    assert r[""].n == 0 and r[None].o is None and r[None].n == 0
+
+
+def test_many_names_equal_replacing_one_after_another(spark):
+    # Made-up names; short alphabets let names overlap, and aliases complete further names.
+    rng = random.Random(7)
+    listed = {"".join(rng.choices("abAg ", k=rng.randint(4, 9))): None for _ in range(5000)}
+    names = [(name, f"Ag{i % 50}ab") for i, name in enumerate(listed)]
+    texts = ["".join(rng.choices("abAg ", k=rng.randint(0, 80))) for _ in range(400)]
+    frame = spark.createDataFrame([(t,) for t in texts], "note string")
+    found = privacy.with_names_replaced(frame, "note", name_replacer(spark.createDataFrame(names, "name string, alias string")), "o", "n")
+    assert {r.note: (r.o, r.n) for r in found.collect()} == {t: replaced_plainly(t, names) for t in texts}
+
+
+def test_no_names_leave_texts_alone(spark):
+    names = spark.createDataFrame([], "name string, alias string")
+    notes = spark.createDataFrame([("as it was",)], "note string")
+    assert privacy.with_names_replaced(notes, "note", name_replacer(names), "o", "n").first().o == "as it was"
 
 
 def test_running_total_is_consecutive(spark):

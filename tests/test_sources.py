@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from switchyard.sources.files import MissingColumnsError, day_paths, read_batches, read_lines
+from switchyard.sources.files import MissingColumnsError, day_paths, days_without_file, export_files, read_batches, read_lines, split_lines
 from switchyard.sources.tables import CALL_LOG_COLUMNS
 
 HEADER = ",".join(CALL_LOG_COLUMNS)
@@ -47,3 +47,35 @@ def test_day_paths():
     assert paths[0][1] == "/in/call_log_*_2026-03-28.csv"
     with pytest.raises(ValueError):
         day_paths("/in", dt.date(2026, 3, 29), dt.date(2026, 3, 28))
+
+
+def test_columns_are_found_by_each_files_own_header(spark, scratch):
+    # Made-up cells: every column's value names its column.
+    turned = [*CALL_LOG_COLUMNS[5:], "extra", *CALL_LOG_COLUMNS[:5]]
+    write(f"{scratch}/call_log_s00_2026-03-03.csv", [HEADER, ",".join(CALL_LOG_COLUMNS)])
+    write(f"{scratch}/call_log_s01_2026-03-03.csv", [",".join(turned), ",".join(turned), '"a\nb"' + "," * 14], bom=True)
+    got = {(r.batch_id, r.src_row): [r[c] for c in CALL_LOG_COLUMNS] for r in read_batches(spark, f"{scratch}/call_log_*.csv").collect()}
+    assert got["s00_2026-03-03", 2] == got["s01_2026-03-03", 2] == list(CALL_LOG_COLUMNS)
+    assert got["s01_2026-03-03", 3][5] == "a\nb" and len(got) == 3
+
+
+def test_a_later_file_without_a_column_is_named(spark, scratch):
+    write(f"{scratch}/call_log_a.csv", [HEADER])
+    write(f"{scratch}/call_log_b.csv", [HEADER.replace("note,", ""), "CG000001"])
+    with pytest.raises(Exception, match="call_log_b.csv: missing columns: note"):
+        read_batches(spark, f"{scratch}/call_log_*.csv").collect()
+
+
+def test_days_without_file(spark, scratch):
+    for name in ("s00_2026-03-01", "s00_2026-03-03", "s01_2026-03-02"):
+        write(f"{scratch}/call_log_{name}.csv", [HEADER])
+    files = export_files(spark, scratch)
+    missing = days_without_file(files, dt.date(2026, 3, 1), dt.date(2026, 3, 3))
+    assert {(r.site, r.run_date.day) for r in missing.collect()} == {("s00", 2), ("s01", 1), ("s01", 3)}
+
+
+def test_every_line_end_splits(spark):
+    texts = ["a\r\nb\rc\n\nd", "", None, "\n", "x ", "\x0b\x0c\x1c\x1d\x1e\x85 end", " no end "]
+    files = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "file_name string, content string")
+    got = sorted((int(r.file_name), r.line_no, r.text) for r in split_lines(files).collect())
+    assert got == [(i, n, line) for i, t in enumerate(texts) for n, line in enumerate((t or "").splitlines(), 1)]
