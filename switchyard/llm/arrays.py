@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame
 SPACES = b" \t\n\x0b\x0c\r"
 STEP = 0x9E3779B97F4A7C15
 CHUNK_BYTES = 1 << 21
+# For steps that keep many numbers per byte of text.
+SMALL_CHUNK_BYTES = 1 << 19
+# Bytes hashed at once, whatever the length of a text; only a longer word takes more.
+HASHED_BYTES = 1 << 18
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -23,25 +27,43 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of STEP and of its inverse, modulo 2**64."""
     up, down = np.full(size, STEP, np.uint64), np.full(size, pow(STEP, -1, 1 << 64), np.uint64)
     return np.cumprod(up), np.cumprod(down)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of ``texts``, and where each text's words begin (one entry more than texts)."""
-    blob = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+def _hashed(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of ``text``, which ends in a space, and where they begin."""
+    blob = np.frombuffer(text, np.uint8)
     space = np.isin(np.arange(256), list(SPACES))[blob]
     edges = np.flatnonzero(np.diff(np.concatenate(([True], space))))
     begin, end = edges[::2], edges[1::2]
-    up, down = _powers(1 << int(len(blob)).bit_length())
+    up, down = _powers(max(2 * HASHED_BYTES, 1 << len(blob).bit_length()))
     codes = mix(np.arange(1, 257, dtype=np.uint64))
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes[blob] * up[: len(blob)])))
-    hashes = mix((total[end] - total[begin]) * down[begin])
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes[blob] * up[: len(blob)])))
+    return mix((sums[end] - sums[begin]) * down[begin]), begin
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of ``texts``, and where each text's words begin (one entry more than texts)."""
+    joined, at, hashes, begin = b" ".join(texts) + b" ", 0, [], []
+    while at < len(joined):
+        # Cut behind a space, so that no word is parted.
+        end = (joined.rfind(b" ", at, at + HASHED_BYTES) + 1) or (joined.find(b" ", at + HASHED_BYTES) + 1)
+        found, places = _hashed(joined[at:end])
+        hashes.append(found)
+        begin.append(places + at)
+        at = end
     starts = np.cumsum([0] + [len(t) + 1 for t in texts])
-    return hashes, np.searchsorted(begin, starts)
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(begin), starts)
+
+
+def values(column: pa.Array, rows: int = 256) -> Iterator:
+    """The column's values as Python objects, made a few rows at a time."""
+    for at in range(0, len(column), rows):
+        yield from column.slice(at, rows).to_pylist()
 
 
 def chunks(texts: Iterable[bytes | None], limit: int = CHUNK_BYTES) -> Iterator[list[bytes]]:

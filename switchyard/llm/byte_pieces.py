@@ -28,7 +28,7 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 SPACE = r"\t-\r \x85\xa0  -     　"
 PARTS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Parts are kept until they and their ids take about this many bytes.
-KEPT_BYTES = 1 << 27
+KEPT_BYTES = 1 << 28
 PART_OVERHEAD = 200
 NO_RANK = -1
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.llm.arrays import chunks, mix, total, word_hashes
+from switchyard.llm.arrays import SMALL_CHUNK_BYTES, chunks, mix, total, values, word_hashes
 from switchyard.session import materialize
 
 LABELLED_ROWS = 20_000
@@ -160,7 +160,7 @@ SIZES = {"text": (1 << QUALITY_BITS) + REPEATS, "meta": META}
 
 
 def _views(documents: DataFrame) -> DataFrame:
-    """Text as bytes, and the metadata view: codes of source, language, length and line length."""
+    """The documents with their metadata view: codes of source, language, length and line length."""
     text = F.coalesce(F.col("text"), F.lit(""))
     chars = F.length(text)
     line = chars / (F.length(text) - F.length(F.translate(text, "\n", "")) + 1)
@@ -171,7 +171,7 @@ def _views(documents: DataFrame) -> DataFrame:
     def bucket(size: Column) -> Column:
         return F.floor(F.log2(size + 1)).cast("int")
 
-    return documents.select("*", text.cast("binary").alias("_text"), F.array(code("source"), code("lang") + 1024, bucket(chars) + 2048, bucket(line) + 3072).alias("_meta"))
+    return documents.select("*", F.array(code("source"), code("lang") + 1024, bucket(chars) + 2048, bucket(line) + 3072).alias("_meta"))
 
 
 class QualityModel:
@@ -211,7 +211,7 @@ def _batches(batches, *columns):
     for batch in batches:
         at = 0
         meta = batch.column("_meta").flatten().to_numpy().reshape(-1, 4)
-        for texts in chunks(batch.column("_text").to_pylist()):
+        for texts in chunks(values(batch.column("text").cast(pa.binary())), SMALL_CHUNK_BYTES):
             part = slice(at, at + len(texts))
             yield texts, meta[part], *(batch.column(c).slice(at, len(texts)) for c in columns)
             at += len(texts)
@@ -245,8 +245,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, rounds: int = ROUNDS,
     """
     size = 2 * sum(SIZES.values())
     seeds = _views(labelled_texts(documents, labels, F.col("quality"), labelled_rows)).select(
-        "_text", "_meta", "label", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0).alias("teaches"))
-    every = _views(documents.drop("_text", "_meta", "quality_score"))
+        "text", "_meta", "label", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0).alias("teaches"))
+    every = _views(documents.drop("_meta", "quality_score"))
 
     def given(batches):
         counts = np.zeros(size)
@@ -263,12 +263,12 @@ def score_quality(documents: DataFrame, labels: DataFrame, rounds: int = ROUNDS,
                 x = model.evidence(texts, meta)
                 yield pa.RecordBatch.from_arrays([*map(pa.array, x.T), y], ["a", "b", "c", "label"])
 
-        held = seeds.where("not teaches").select("_text", "_meta", "label").mapInArrow(evidence, "a double, b double, c double, label int").toPandas()
+        held = seeds.where("not teaches").select("text", "_meta", "label").mapInArrow(evidence, "a double, b double, c double, label int").toPandas()
         y = held["label"].to_numpy(float)
         model.calibrate(held[["a", "b", "c"]].to_numpy(float), y if len(y) else np.zeros(0))
         return model
 
-    taught = total(seeds.where("teaches").select("_text", "_meta", "label"), given, size)
+    taught = total(seeds.where("teaches").select("text", "_meta", "label"), given, size)
     model = calibrated(taught)
     for _ in range(rounds):
 
@@ -282,9 +282,9 @@ def score_quality(documents: DataFrame, labels: DataFrame, rounds: int = ROUNDS,
                         _add(counts, view, texts, meta, verdict)
             return counts
 
-        model = calibrated(taught + total(every.select("_text", "_meta"), exchanged, size))
+        model = calibrated(taught + total(every.select("text", "_meta"), exchanged, size))
 
-    rest = [c for c in every.columns if c not in ("_text", "_meta")]
+    rest = [c for c in every.columns if c != "_meta"]
 
     def score(batches):
         for batch in batches:

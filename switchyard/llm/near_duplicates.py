@@ -13,6 +13,7 @@ first scan. Shingles and sets are known by 64-bit hashes.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.llm.arrays import chunks, mix, total, word_hashes
+from switchyard.llm.arrays import SMALL_CHUNK_BYTES, chunks, mix, total, values, word_hashes
 from switchyard.llm.components import connected_components
 from switchyard.session import materialize
 
@@ -35,10 +36,10 @@ BLOCK_SHINGLES = 1 << 19
 SHIFT = np.uint64(64 - SKETCH_BITS)
 
 
-def shingle_sets(texts: list[bytes], words: int = WORDS):
+def shingle_sets(texts: Iterable[bytes | None], words: int = WORDS):
     """The sorted distinct hashed shingles of each text; a shorter text is one shingle, one without words has none."""
     factors = mix(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
-    for part in chunks(texts):
+    for part in chunks(texts, SMALL_CHUNK_BYTES):
         hashes, first = word_hashes([t.lower() for t in part])
         size = max(0, len(hashes) - words + 1)
         grams = np.zeros(size, np.uint64)
@@ -54,7 +55,7 @@ def shingle_sets(texts: list[bytes], words: int = WORDS):
 
 
 def _sets(batch: pa.RecordBatch, words: int):
-    return shingle_sets(batch.column("text").to_pylist(), words)
+    return shingle_sets(values(batch.column("text")), words)
 
 
 def _node(s: np.ndarray) -> int:
@@ -64,9 +65,11 @@ def _node(s: np.ndarray) -> int:
 def _profile(words: int):
     def task(batches):
         for batch in batches:
-            sets = list(_sets(batch, words))
-            nodes = pa.array([_node(s) if len(s) else None for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), nodes, pa.array([len(s) for s in sets], pa.int64())],
+            nodes, sizes = [], []
+            for s in _sets(batch, words):
+                nodes.append(_node(s) if len(s) else None)
+                sizes.append(len(s))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())],
                                              ["doc_id", "text_key", "node", "n_shingles"])
 
     return task
@@ -78,7 +81,7 @@ def _load(words: int):
     def task(batches):
         cells = np.zeros(1 << SKETCH_BITS)
         for batch in batches:
-            for part in chunks(batch.column("text").to_pylist()):
+            for part in chunks(values(batch.column("text")), SMALL_CHUNK_BYTES):
                 if any(part):
                     cells += np.bincount((np.concatenate(list(shingle_sets(part, words))) >> SHIFT).astype(np.int64), minlength=len(cells))
         return cells
