@@ -66,6 +66,13 @@ def values(column: pa.Array, rows: int = 256) -> Iterator:
         yield from column.slice(at, rows).to_pylist()
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are held as Python objects at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def chunks(texts: Iterable[bytes | None], limit: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
     """Texts (null: empty) in lists of about ``limit`` bytes; a longer text is a list of its own."""
     out, size = [], 0

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.llm.arrays import chunks
+from switchyard.llm.arrays import chunks, values
 
 KEPT_WORDS = 600_000
 JOINED_WORDS = 4096
@@ -220,7 +220,7 @@ def encoded(batches: Iterator[pa.RecordBatch], table: WordTable) -> Iterator[tup
     """(doc_ids, all ids, ids per document) for a few megabytes of (doc_id, text: binary) at a time."""
     for batch in batches:
         keys, at = batch.column("doc_id").to_pylist(), 0
-        for texts in chunks(batch.column("text").to_pylist()):
+        for texts in chunks(values(batch.column("text"))):
             yield keys[at : at + len(texts)], *table.ids(texts)
             at += len(texts)
 
