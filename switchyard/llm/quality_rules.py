@@ -77,7 +77,6 @@ def text_measures(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     words = F.filter(F.split(text, SPACE), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
-    stops = F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))
 
     def measured(w: Column) -> Column:
         n = F.greatest(F.size(w), F.lit(1))
@@ -86,6 +85,7 @@ def text_measures(text: Column) -> Column:
         n_lines = F.size(lines)
         repeated_lines = n_lines - F.size(F.array_distinct(lines))
         repeated = _repeated_words(w)
+        stops = F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))
         return F.struct(
             F.size(w).cast("long").alias("n_words"), chars.cast("long").alias("word_chars"), symbols.cast("long").alias("n_symbols"),
             repeated_lines.cast("long").alias("n_dup_lines"), repeated.cast("long").alias("n_repeat_words"),
