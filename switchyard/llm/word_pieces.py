@@ -11,7 +11,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import cache, lru_cache
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from switchyard.llm.arrays import chunks, values
 
 KEPT_WORDS = 600_000
+KEPT_PAIRS = 200_000
 JOINED_WORDS = 4096
 # Where a letter meets punctuation, the tokenizer always begins a new piece.
 PUNCTUATION = re.compile(rb"(?<=[a-z])(?=[.,!?;:#$%&*|])")
@@ -141,7 +142,7 @@ class BacktrackingEncoder:
             text = token.removesuffix(WORD_END) + "\n" * token.endswith(WORD_END)
             self.tokens.add_word(text, (i, len(text)))
         self.tokens.make_automaton()
-        self.fits = cache(self._fits)
+        self.fits = lru_cache(KEPT_PAIRS)(self._fits)
 
     def _fits(self, a: int, b: int) -> bool:
         """Whether merging the joined text of tokens a and b gives a, b: no merge across the border comes first."""
