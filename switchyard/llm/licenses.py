@@ -75,13 +75,17 @@ def passages(templates: list[tuple[str, str]], least: float) -> Column:
         length = len("".join(c if c.isascii() and c.isalnum() else " " for c in text).split()) - 1
         needed, step = math.ceil(least / (2 - least) * len(grams)), max(1, length // STEPS)
         own = ", ".join(f"'{g}'" for g in grams)
-        starts = (f"array_distinct(transform(filter(zip_with(slice(p, 1, size(p) - {needed - 1}), slice(p, {needed}, size(p)), "
-                  f"(a, z) -> if(z.i - a.i < {length}, a.i, null)), a -> a is not null), a -> a div {step} * {step}))")
-        shared = f"size(array_distinct(transform(filter(p, x -> x.i >= s and x.i < s + {length}), x -> x.g)))"
-        size = f"size(array_distinct(slice(grams, cast(s + 1 as int), {length})))"
-        scored = _let("n", shared, f"named_struct('dice', 2D * n / ({size} + {len(grams)}), 'shared', n, 'order', {-order}, 'license', '{name}', 'at', s, 'length', {length})")
-        best = f"if(size(p) < {needed}, null, array_max(transform({starts}, s -> {scored})))"
-        tried.append(f"if(size(hits) < {needed}, null, {_let('p', f'filter(hits, x -> x.g in ({own}))', best)})")
+        near = (f"filter(zip_with(slice(p, 1, size(p) - {needed - 1}), slice(p, {needed}, size(p)), (a, z) -> "
+                f"if(z.i - a.i < {length}, named_struct('s', a.i div {step} * {step}, 'k', a.k), null)), a -> a is not null)")
+        # Hits are in order, so the same start comes only in a row, and those of one stretch lie side by side.
+        starts = _let("q", near, "filter(q, (a, n) -> n = 0 or a.s != get(q, n - 1).s)")
+        beside = f"slice(p, greatest(1, a.k - {step - 2}), {length + step})"
+        shared = f"size(array_distinct(transform(filter({beside}, x -> x.i >= a.s and x.i < a.s + {length}), x -> x.g)))"
+        size = f"size(array_distinct(slice(grams, cast(a.s + 1 as int), {length})))"
+        scored = _let("n", shared, f"named_struct('dice', 2D * n / ({size} + {len(grams)}), 'shared', n, 'order', {-order}, 'license', '{name}', 'at', a.s, 'length', {length})")
+        best = f"if(size(p) < {needed}, null, array_max(transform({starts}, a -> {scored})))"
+        placed = f"transform(filter(hits, x -> x.g in ({own})), (x, k) -> named_struct('i', x.i, 'g', x.g, 'k', k))"
+        tried.append(f"if(size(hits) < {needed}, null, {_let('p', placed, best)})")
     everything = ", ".join(f"'{g}'" for g in sorted(known))
     hits = f"filter(transform(grams, (g, i) -> if(g in ({everything}), named_struct('i', i, 'g', g), null)), x -> x is not null)"
     better = "(o.shared > m.shared or o.shared = m.shared and (o.dice > m.dice or o.dice = m.dice and o.order > m.order))"
