@@ -7,6 +7,8 @@ neighbour arrays. A query walks every shard's graph and the best of all are merg
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,6 +20,8 @@ SHARD = 8192
 DEGREE = 16
 BREADTH = 96
 QUERY_BLOCK = 512
+# A shard's index is sent once for so many queries, all searched in one task.
+QUERY_SLICE = 32_768
 
 
 def walk(x: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: np.ndarray, breadth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +142,29 @@ def _build(key, table):
                      "ids": pa.array([table.column("ids").to_pylist()], pa.list_(pa.list_(pa.int64())))})
 
 
+class ShardIndex:
+    """One shard's graph, read from its row of flat arrays."""
+
+    def __init__(self, row: dict):
+        self.vectors = np.frombuffer(row["vectors"]).reshape(-1, row["dims"])
+        self.x, self.top, self.ids, self.layers = _lifted(self.vectors), row["top"], row["ids"], []
+        flat = np.frombuffer(row["links"], np.int32)
+        for width in row["widths"]:
+            size = (len(self.vectors) + 1) * width
+            self.layers.append(flat[:size].reshape(-1, width))
+            flat = flat[size:]
+
+    def search(self, names: list[int], asked: np.ndarray, k: int) -> list[tuple[int, int, float]]:
+        """(query, vec_id, score) of the ``k`` best found for each query, its own row excepted."""
+        lifted = np.hstack([asked, np.zeros((len(asked), 1))]).astype(np.float32)
+        found = walk(self.x, self.layers[-1], lifted, descend(self.x, self.layers[:-1], lifted, self.top), BREADTH)[0][:, : 2 * k]
+        out = []
+        for name, nodes, near in zip(names, found, np.einsum("qd,qed->qe", asked, self.vectors[found]), strict=True):
+            best = sorted((-s, i) for n, s in zip(nodes.tolist(), near.tolist(), strict=True) if n >= 0 for i in self.ids[n] if i != name)
+            out += [(name, i, -s) for s, i in best[:k]]
+        return out
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows whose embedding is a vector of finite numbers, not all zero."""
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -158,38 +185,40 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_size: int
     copies = usable(vectors).withColumn("n", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))).where(F.col("n") <= k + 1)
     nodes = materialize(copies.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn("dims", F.size("embedding")))
     shards = nodes.groupBy("dims").agg(F.ceil(F.count("*") / shard_size).cast("int").alias("shards"))
-    placed = nodes.join(shards, "dims").withColumn("shard", F.pmod(F.xxhash64("embedding"), F.col("shards")).cast("int"))
-    index = materialize(placed.select("dims", "shard", "embedding", "ids").groupBy("dims", "shard").applyInArrow(
+    placed = nodes.join(shards, "dims").select("dims", F.pmod(F.xxhash64("embedding"), F.col("shards")).cast("int").alias("shard"), "embedding", "ids")
+    index = materialize(_apart(placed, shards.agg(F.sum("shards")).first()[0], "dims", "shard").groupBy("dims", "shard").applyInArrow(
         _build, "dims int, shard int, top int, vectors binary, widths array<int>, links binary, ids array<array<long>>"))
 
     asked = usable(queries).withColumn("dims", F.size("embedding"))
-    blocks = asked.groupBy("dims").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("blocks"))
-    blocks = (asked.join(blocks, "dims").groupBy("dims", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block"))
-              .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries")))
-    met = blocks.join(shards, "dims").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).join(index, ["dims", "shard"])
+    slices = asked.groupBy("dims").agg(F.ceil(F.count("*") / QUERY_SLICE).cast("int").alias("slices")).join(shards, "dims")
+    graphs = index.join(slices, "dims").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    questions = (asked.join(slices, "dims").withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int"))
+                 .join(index.select("dims", "shard"), "dims"))
+    place, graph = ("dims", "shard", "slice"), ("top", "vectors", "widths", "links", "ids")
+    met = graphs.select(*place, *graph).unionByName(questions.select(*place, "vec_id", "embedding"), allowMissingColumns=True)
+    # Nulls come first, so that each graph arrives before the queries that search it.
+    met = _apart(met, slices.agg(F.sum(F.col("slices") * F.col("shards"))).first()[0], *place).sortWithinPartitions(*place, "vec_id")
 
     def search(batches):
+        shard = None
         for batch in batches:
-            for row in range(batch.num_rows):
-                r = {c: batch.column(c)[row].as_py() for c in ("dims", "top", "vectors", "widths", "links", "ids", "queries")}
-                vectors = np.frombuffer(r["vectors"]).reshape(-1, r["dims"])
-                x, flat, layers = _lifted(vectors), np.frombuffer(r["links"], np.int32), []
-                for width in r["widths"]:
-                    size = (len(vectors) + 1) * width
-                    layers.append(flat[:size].reshape(-1, width))
-                    flat = flat[size:]
-                names = [q["vec_id"] for q in r["queries"]]
-                asked = np.array([q["embedding"] for q in r["queries"]])
-                lifted = np.hstack([asked, np.zeros((len(asked), 1))]).astype(np.float32)
-                found = walk(x, layers[-1], lifted, descend(x, layers[:-1], lifted, r["top"]), BREADTH)[0][:, : 2 * k]
-                scores = np.einsum("qd,qed->qe", asked, vectors[found])
-                out = []
-                for name, nodes, near in zip(names, found, scores, strict=True):
-                    best = sorted((-s, i) for n, s in zip(nodes.tolist(), near.tolist(), strict=True) if n >= 0 for i in r["ids"][n] if i != name)
-                    out += [(name, i, -s) for s, i in best[:k]]
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["query_id", "vec_id", "score"])
-
-    found = met.select("dims", "top", "vectors", "widths", "links", "ids", "queries").mapInArrow(search, "query_id long, vec_id long, score double").distinct()
+            begins = np.flatnonzero(batch.column("links").is_valid().to_numpy(zero_copy_only=False)).tolist()
+            for begin, end in pairwise([0, *begins, batch.num_rows]):
+                if begin in begins:
+                    shard = ShardIndex({c: batch.column(c)[begin].as_py() for c in ("dims", *graph)})
+                    begin += 1
+                for at in range(begin, end, QUERY_BLOCK):
+                    block = batch.slice(at, min(QUERY_BLOCK, end - at))
+                    found = shard.search(block.column("vec_id").to_pylist(), np.array(block.column("embedding").to_pylist()), k)
+                    if found:
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
+
+    found = met.mapInArrow(search, "query_id long, vec_id long, score double").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _apart(rows: DataFrame, groups: int | None, *keys: str) -> DataFrame:
+    """``rows`` with each of about ``groups`` equally large groups of ``keys`` in a partition of its own.
+    With more ranges than groups, every group closes one."""
+    return rows.repartitionByRange(3 * (groups or 1), *keys)
