@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from switchyard.sources.tables import CALL_LOG_COLUMNS
 
@@ -43,13 +44,13 @@ def read_raw_csv(spark: SparkSession, paths, multi_line: bool = False) -> DataFr
     """Headed UTF-8 CSV (an optional byte-order mark is skipped) read with every
     column as text. Missing cells are empty strings, never nulls, so that ``NA``
     and similar tokens stay text and blanks compare as ``""``."""
-    df = _csv(spark, multi_line).option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(paths)
+    df = _csv(spark.read, multi_line).option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(paths)
     return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
 
 
-def _csv(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+def _csv(reader: DataFrameReader | DataStreamReader, multi_line: bool):
     return (
-        spark.read.option("encoding", "UTF-8")
+        reader.option("encoding", "UTF-8")
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
@@ -62,7 +63,7 @@ MAX_COLUMNS = 64
 
 
 def _named_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Raw records (file, cells by position) as rows with named columns and record numbers.
+    """Raw records (file, delivered, cells by position) as rows with named columns and record numbers.
 
     A file is read by one task from start to end, so its first record is its
     header, and numbering it takes no shuffle.
@@ -75,18 +76,29 @@ def _named_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(begin, end - begin)
             if files[begin].as_py() != current:
                 current, record = files[begin].as_py(), 1
-                header = [(c[0].as_py() or "").lstrip("\ufeff").strip('"') for c in part.columns[1:]]
+                header = [(c[0].as_py() or "").lstrip("\ufeff").strip('"') for c in part.columns[2:]]
                 missing = [c for c in CALL_LOG_COLUMNS if c not in header]
                 if missing:
                     raise MissingColumnsError(f"{current}: missing columns: {', '.join(missing)}")
                 if header[-1]:
                     raise ValueError(f"{current}: more than {MAX_COLUMNS} columns")
-                places = [1 + header.index(c) for c in CALL_LOG_COLUMNS]
+                places = [2 + header.index(c) for c in CALL_LOG_COLUMNS]
                 part = part.slice(1)
             numbers = np.arange(record + 1, record + 1 + len(part))
             record += len(part)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(numbers), *(pc.fill_null(part.column(i), "") for i in places)],
-                                             ["file", "src_row", *CALL_LOG_COLUMNS])
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(numbers), *(pc.fill_null(part.column(i), "") for i in places)],
+                                             ["file", "delivered", "src_row", *CALL_LOG_COLUMNS])
+
+
+_CELLS = [f"_c{i}" for i in range(MAX_COLUMNS + 1)]
+_CELL_SCHEMA = ", ".join(f"{c} string" for c in _CELLS)
+
+
+def _export_rows(records: DataFrame) -> DataFrame:
+    """(batch_id, file, delivered, src_row and the raw columns) from positional CSV records of export files."""
+    source = records.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("delivered"), *_CELLS)
+    rows = source.mapInArrow(_named_rows, "file string, delivered timestamp, src_row long, " + ", ".join(f"{c} string" for c in CALL_LOG_COLUMNS))
+    return rows.select(batch_of(F.col("file")).alias("batch_id"), "file", "delivered", "src_row", *CALL_LOG_COLUMNS)
 
 
 def read_batches(spark: SparkSession, paths) -> DataFrame:
@@ -99,11 +111,14 @@ def read_batches(spark: SparkSession, paths) -> DataFrame:
     the first one, else as soon as it is read.
     """
     require_columns(read_raw_csv(spark, paths, multi_line=True))
-    cells = [f"_c{i}" for i in range(MAX_COLUMNS + 1)]
-    records = _csv(spark, multi_line=True).schema(", ".join(f"{c} string" for c in cells)).csv(paths)
-    rows = records.select(F.col("_metadata.file_path").alias("file"), *cells).mapInArrow(
-        _named_rows, "file string, src_row long, " + ", ".join(f"{c} string" for c in CALL_LOG_COLUMNS))
-    return rows.select(batch_of(F.col("file")).alias("batch_id"), "src_row", *CALL_LOG_COLUMNS)
+    return _export_rows(_csv(spark.read, multi_line=True).schema(_CELL_SCHEMA).csv(paths)).drop("file", "delivered")
+
+
+def stream_batches(spark: SparkSession, landing: str, files_per_trigger: int) -> DataFrame:
+    """A stream of the export files that arrive in ``landing`` or folders below it, with the rows of
+    :func:`read_batches` and each row's file and the time that was delivered. A file is always read whole."""
+    reader = _csv(spark.readStream, multi_line=True).schema(_CELL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    return _export_rows(reader.option("pathGlobFilter", "call_log_*.csv").option("recursiveFileLookup", True).csv(landing))
 
 
 def whole_files(spark: SparkSession, folder: str) -> DataFrame:

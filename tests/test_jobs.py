@@ -1,8 +1,10 @@
 """The cleaning job's writes, reruns and the incremental stream."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from calls_fixture import rows
 from switchyard.operators.ordering import competition_rank, running_total
 from switchyard.plans.anonymisation import continued_aliases
 from switchyard.plans.cleaning import CLEAN_SCHEMA, REJECTED_SCHEMA, run_cleaning, run_days
-from switchyard.sources.tables import Tables
-from switchyard.streaming.incremental import clean_incrementally, shift_volume
+from switchyard.sources.tables import CALL_LOG_COLUMNS, Tables
+from switchyard.streaming.incremental import clean_incrementally, last_deliveries, shift_volume
 
 LOOKUPS = ("extension_map", "outcome_codes", "campaigns", "work_shifts")
 
@@ -35,6 +37,13 @@ def test_rerun_replaces_batches_and_clears_stale_rejects(spark, small, scratch):
     assert len(t3) == 1 and t3[0].passed and t3[0].rejected_rows == 0 and t3[0].rule_version == "v1"
 
 
+def deliver(batch, folder, columns=CALL_LOG_COLUMNS):
+    """Write a made-up batch as an export file with its columns in the given order."""
+    found = batch.orderBy("src_row").toPandas()
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    found[list(columns)].to_csv(f"{folder}/call_log_{found.batch_id[0]}.csv", index=False)
+
+
 def test_stream_equals_batch_and_resumes(spark, small, scratch):
     t = Tables(spark, small)
     batches = [
@@ -43,10 +52,10 @@ def test_stream_equals_batch_and_resumes(spark, small, scratch):
         rows(spark, {}, {"talk_s": "abc"}, batch="s01_2026-03-05"),
     ]
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
-    for b in batches[:2]:
-        b.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(landing)
+    deliver(batches[0], landing)
+    deliver(batches[1], landing, CALL_LOG_COLUMNS[::-1])
     clean_incrementally(spark, landing, t, out, ckpt).awaitTermination()
-    batches[2].coalesce(1).write.mode("append").partitionBy("batch_id").parquet(landing)
+    deliver(batches[2], landing)
     clean_incrementally(spark, landing, t, out, ckpt).awaitTermination()
     streamed = spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean")
     everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
@@ -64,11 +73,24 @@ def test_redelivered_batch_moves_its_calls(spark, small, scratch):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     for day in ("04", "05"):
         batch = rows(spark, {"started_at": f"2026-03-{day} 10:00:00"}, batch="s00_2026-03-05")
-        batch.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(landing)
+        deliver(batch, f"{landing}/{day}")
         clean_incrementally(spark, landing, t, out, ckpt).awaitTermination()
         assert [(str(r.shift_date), r.originals) for r in shift_volume(spark, out).collect()] == [(f"2026-03-{day}", 1)]
 
 
+def test_newest_of_two_deliveries_counts(spark):
+    rows_of = [("s00_2026-03-05", file, dt.datetime(2026, 3, 6, hour), 2, *[file] * len(CALL_LOG_COLUMNS)) for file, hour in (("b", 8), ("a", 9))]
+    made = spark.createDataFrame(rows_of, ["batch_id", "file", "delivered", "src_row", *CALL_LOG_COLUMNS])
+    assert [r.call_id for r in last_deliveries(made).collect()] == ["a"]
+
+
+def test_stream_names_a_file_without_required_columns(spark, small, scratch):
+    deliver(rows(spark, {}, batch="s00_2026-03-05"), f"{scratch}/landing", CALL_LOG_COLUMNS[1:])
+    query = clean_incrementally(spark, f"{scratch}/landing", Tables(spark, small), f"{scratch}/out", f"{scratch}/ckpt")
+    with pytest.raises(StreamingQueryException, match=f"call_log_s00_2026-03-05.csv: missing columns: {CALL_LOG_COLUMNS[0]}"):
+        query.awaitTermination()
+
+
 def test_vanished_batch_is_missing_in_a_reused_folder(spark, small, scratch):
     day = dt.date(2026, 3, 5)
     for name in LOOKUPS:
