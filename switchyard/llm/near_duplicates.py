@@ -32,6 +32,8 @@ LONGEST_MATCH = 4
 PAIRED = 16
 SKETCH_BITS = 18
 BLOCK_SETS = 256
+# Texts to be compared whole are marked in a table of this many bits (as a power of two), 4 MB.
+MARK_BITS = 25
 BLOCK_SHINGLES = 1 << 19
 SHIFT = np.uint64(64 - SKETCH_BITS)
 
@@ -65,12 +67,13 @@ def _node(s: np.ndarray) -> int:
 def _profile(words: int):
     def task(batches):
         for batch in batches:
-            nodes, sizes = [], []
+            nodes, sizes, maps = [], [], []
             for s in _sets(batch, words):
                 nodes.append(_node(s) if len(s) else None)
                 sizes.append(len(s))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())],
-                                             ["doc_id", "text_key", "node", "n_shingles"])
+                maps.append(bitmap(s))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(nodes, pa.int64()),
+                                              pa.array(sizes, pa.int64()), pa.array(maps, pa.binary())], ["doc_id", "text_key", "node", "n_shingles", "bits"])
 
     return task
 
@@ -275,20 +278,27 @@ def _verify(percent: int):
     return task
 
 
-MADE = {"n": (len, pa.int64()), "bits": (bitmap, pa.binary()), "shingles": (np.ndarray.tobytes, pa.binary())}
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A table of ``2 ** MARK_BITS`` bits, whatever the number of keys, with a bit set for the low bits of each text_key."""
+    low = F.col("text_key").bitwiseAND((1 << MARK_BITS) - 1)
+    pages = keys.groupBy(F.shiftright(low, 15).alias("page")).agg(F.bitmap_construct_agg(low.bitwiseAND((1 << 15) - 1)).alias("bits"))
+    table = np.zeros((1 << (MARK_BITS - 15), 1 << 12), np.uint8)
+    for row in pages.collect():
+        table[row["page"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
 
 
-def _packed_sets(words: int, columns: list[str]):
-    """The node of every different set and the named columns of ``MADE``."""
+def _marked_sets(words: int, marks):
+    """The node and the shingles of every different set whose text is marked."""
 
     def task(batches):
         done: set[int] = set()
         for batch in batches:
-            sets = {_node(s): s for s in _sets(batch, words)}
-            fresh = [k for k in sets if k not in done]
+            low = batch.column("text_key").to_numpy() & ((1 << MARK_BITS) - 1)
+            batch = batch.filter(pa.array((marks.value[low >> 3] >> (low & 7) & 1).astype(bool)))
+            fresh = {k: s.tobytes() for s in _sets(batch, words) if len(s) and (k := _node(s)) not in done}
             done.update(fresh)
-            made = [pa.array([MADE[c][0](sets[k]) for k in fresh], MADE[c][1]) for c in columns]
-            yield pa.RecordBatch.from_arrays([pa.array(fresh, pa.int64()), *made], ["node", *columns])
+            yield pa.RecordBatch.from_arrays([pa.array(fresh.keys(), pa.int64()), pa.array(fresh.values(), pa.binary())], ["node", "shingles"])
 
     return task
 
@@ -305,7 +315,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
-    profile = materialize(texts.mapInArrow(_profile(words), "doc_id long, text_key long, node long, n_shingles long"))
+    profile = materialize(texts.mapInArrow(_profile(words), "doc_id long, text_key long, node long, n_shingles long, bits binary"))
     load = total(texts.select("text"), _load(words), 1 << SKETCH_BITS)
     shared = spark.sparkContext.broadcast(np.maximum(load / max(load.mean(), 1), 1))
 
@@ -331,23 +341,19 @@ def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int
     dealt = (members.select("hub", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("hub", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
-    def sets_of(chosen: DataFrame, schema: str) -> DataFrame:
-        columns = [c.split()[0] for c in schema.split(", ")][1:]
-        # Once written, the keys have a known size, so whole texts are shuffled only if the keys are too many to broadcast.
-        keys = materialize(chosen.select("text_key").distinct())
-        return materialize(texts.join(keys, "text_key", "left_semi").select("text")
-                           .mapInArrow(_packed_sets(words, columns), schema).dropDuplicates(["node"]))
-
     def together(rows: DataFrame) -> DataFrame:
         return rows.repartition(*GROUP).sortWithinPartitions(*GROUP, "node")
 
-    screened = materialize(together(dealt.join(sets_of(members, "node long, n long, bits binary"), "node")).mapInArrow(_screen(percent), "hub long, low int, high int, node long"))
-    # Whole sets are large, so only those that passed the screen are made.
-    sets = sets_of(members.join(screened.select("node"), "node", "left_semi"), "node long, shingles binary")
+    maps = profile.where("node is not null").select("node", F.col("n_shingles").alias("n"), "bits").dropDuplicates(["node"])
+    screened = materialize(together(dealt.join(maps, "node")).mapInArrow(_screen(percent), "hub long, low int, high int, node long"))
+    # Whole sets are large, so only those that passed the screen are made, and texts are picked where they are read: a text
+    # marked by chance has its set made in vain, and the join drops it.
+    marks = spark.sparkContext.broadcast(_marks(members.join(screened.select("node"), "node", "left_semi")))
+    sets = texts.select("text_key", "text").mapInArrow(_marked_sets(words, marks), "node long, shingles binary").dropDuplicates(["node"])
     similar = together(screened.join(sets, "node")).mapInArrow(_verify(percent), "a long, b long")
     roots = connected_components(similar).select(F.col("id").alias("node"), "root")
 
-    grouped = profile.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = profile.drop("bits").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(names, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key", "root")
