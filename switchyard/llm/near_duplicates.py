@@ -303,6 +303,15 @@ def _marked_sets(words: int, marks):
     return task
 
 
+def _needed(rows: DataFrame) -> DataFrame:
+    """Rows (hub, low, high, node) without the groups that lie whole within another one, which compares all their pairs."""
+    group = F.struct(*GROUP)
+    homes = rows.groupBy("node").agg(F.min(group).alias("home"))
+    inside = (rows.join(homes, "node").groupBy(*GROUP).agg(F.min("home").alias("first"), F.max("home").alias("last"))
+              .where((F.col("first") == F.col("last")) & (F.col("first") != group)))
+    return rows.join(inside, list(GROUP), "left_anti")
+
+
 def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): doc_id, n_shingles, component_id, text_key, root.
 
@@ -346,6 +355,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int
 
     maps = profile.where("node is not null").select("node", F.col("n_shingles").alias("n"), "bits").dropDuplicates(["node"])
     screened = materialize(together(dealt.join(maps, "node")).mapInArrow(_screen(percent), "hub long, low int, high int, node long"))
+    screened = materialize(_needed(screened))
     # Whole sets are large, so only those that passed the screen are made, and texts are picked where they are read: a text
     # marked by chance has its set made in vain, and the join drops it.
     marks = spark.sparkContext.broadcast(_marks(members.join(screened.select("node"), "node", "left_semi")))
