@@ -40,20 +40,20 @@ def control_totals(raw_counts: DataFrame, clean: DataFrame, rejected: DataFrame)
     first test compares the outputs with the input rather than with itself.
     """
     by_project = (
-        clean.rollup("batch_id", "project")
+        clean.groupBy("batch_id", "project")
         .agg(
             F.count(F.lit(1)).alias("clean_rows"),
             F.count_if(F.col("is_transfer")).alias("legs"),
             F.count_if(~F.col("is_transfer")).alias("originals"),
             F.count_if(_has_check()).alias("dq_rows"),
-            F.grouping_id().alias("_level"),
         )
-        .filter(F.col("_level") < 3)
     )
-    batch = by_project.filter(F.col("_level") == 1).drop("_level", "project")
-    project_sum = by_project.filter(F.col("_level") == 0).groupBy("batch_id").agg(F.sum("originals").alias("_proj"))
+    batch = by_project.groupBy("batch_id").agg(
+        F.sum("clean_rows").alias("clean_rows"), F.sum("legs").alias("legs"), F.sum("dq_rows").alias("dq_rows"),
+        (F.sum("clean_rows") - F.sum("legs")).alias("originals"), F.sum("originals").alias("_proj"),
+    )
     rej = rejected.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected_rows"))
-    out = raw_counts.join(batch, "batch_id", "left").join(rej, "batch_id", "left").join(project_sum, "batch_id", "left")
+    out = raw_counts.join(batch, "batch_id", "left").join(rej, "batch_id", "left")
     zero = F.lit(0).cast("bigint")
     out = out.select(
         "batch_id", *[F.coalesce(F.col(c), zero).alias(c) for c in AUDIT_COLUMNS], F.coalesce("_proj", zero).alias("_proj")
@@ -111,17 +111,14 @@ def rule_breakdowns(clean_tagged: DataFrame, rejected: DataFrame, rules: Rules =
         item(_has("QT-09:HOP_LE"), "QT-09", "HOP_LE"),
         item(_has("QT-09:GAN_CO"), "QT-09", "GAN_CO"),
         item(F.col("closed_day"), "QT-10", "closed_day"),
+        item(F.col("stuck"), "QT-06", "longest_talk"),
     ]
     counted = (
-        clean_tagged.select("batch_id", F.explode(F.array_compact(F.array(*items))).alias("i"))
+        clean_tagged.select("batch_id", "talk_s_raw", F.explode(F.array_compact(F.array(*items))).alias("i"))
         .groupBy("batch_id", "i.rule", "i.dimension", "i.value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    longest = (
-        clean_tagged.filter(F.col("stuck"))
-        .groupBy("batch_id")
-        .agg(F.max("talk_s_raw").alias("n"))
-        .select("batch_id", F.lit("QT-06").alias("rule"), F.lit("longest_talk").alias("dimension"), F.lit("").alias("value"), "n")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("talk_s_raw").alias("longest"))
+        .select("batch_id", "rule", "dimension", "value",
+                F.when(F.col("dimension") == "longest_talk", F.col("longest")).otherwise(F.col("n")).alias("n"))
     )
     conflicts = (
         rejected.filter(F.col("conflict"))
@@ -129,7 +126,7 @@ def rule_breakdowns(clean_tagged: DataFrame, rejected: DataFrame, rules: Rules =
         .agg(F.count(F.lit(1)).alias("n"))
         .select("batch_id", F.lit("QT-01").alias("rule"), F.lit("conflicts").alias("dimension"), F.lit("").alias("value"), "n")
     )
-    return counted.unionByName(longest).unionByName(conflicts).filter(F.col("n") != 0)
+    return counted.unionByName(conflicts).filter(F.col("n") != 0)
 
 
 def unruled_examples(clean_tagged: DataFrame, k: int = 3) -> DataFrame:

@@ -155,14 +155,17 @@ def close_rate(clean: DataFrame, staff: DataFrame, rules: Rules = DEFAULT_RULES)
 
 
 def aht(clean: DataFrame) -> DataFrame:
-    e = clean.filter("aht_eligible")
-    project = e.groupBy("project").agg(
-        F.sum(_handle()).cast("bigint").alias("numerator"), F.count(F.lit(1)).alias("denominator")
-    ).select(F.lit("project").alias("level"), "project", F.lit(None).cast("string").alias("employee_id"), "numerator", "denominator")
-    agent = e.filter(F.col("employee_id") != "").groupBy("project", "employee_id").agg(
-        F.sum(_handle()).cast("bigint").alias("numerator"), F.count(F.lit(1)).alias("denominator")
-    ).select(F.lit("agent").alias("level"), "project", "employee_id", "numerator", "denominator")
-    return _graded(project.unionByName(agent), "kpi_aht")
+    """Mean handle time per project and per agent. Calls are summed once, by agent; projects add up those sums."""
+    sums = clean.filter("aht_eligible").groupBy("project", "employee_id").agg(
+        F.sum(_handle()).alias("numerator"), F.count(F.lit(1)).alias("denominator")
+    )
+    project = F.struct(F.lit("project").alias("level"), F.lit(None).cast("string").alias("employee_id"))
+    agent = F.struct(F.lit("agent").alias("level"), F.col("employee_id"))
+    levels = F.when(F.col("employee_id") != "", F.array(project, agent)).otherwise(F.array(project))
+    rows = sums.select("project", F.explode(levels).alias("at"), "numerator", "denominator").groupBy("at.level", "project", "at.employee_id").agg(
+        F.sum("numerator").cast("bigint").alias("numerator"), F.sum("denominator").alias("denominator")
+    )
+    return _graded(rows, "kpi_aht")
 
 
 def login_rate(facts: DataFrame, staff: DataFrame) -> DataFrame:
