@@ -1,6 +1,7 @@
 """Boundary cases of each cleaning rule on hand-made rows."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from switchyard.operators.calls import (
     with_local_time,
     with_shift_date,
 )
+from switchyard.functions.text import remove_ws, strip_ws
 from switchyard.plans.cleaning import CallCleaning
 from switchyard.sources.files import MissingColumnsError
 from switchyard.sources.lookups import LookupKeyError, load_lookups
@@ -163,3 +165,23 @@ def test_clean_is_kept_rows_and_law(spark, small):
     raw = c.raw.count()
     assert c.clean().count() + c.rejected().count() == raw
     assert c.clean().filter(F.col("aht_eligible").isNull()).count() == 0
+
+
+def test_row_loops_are_small_enough_to_be_compiled(spark, small, capsys):
+    """The JVM leaves methods of more than 8,000 bytes uncompiled, which makes every row many times slower."""
+    clean = CallCleaning(Tables(spark, small)).clean()
+    # Adaptive plans generate their code only as they run.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        clean.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_white_space_is_that_of_python(spark):
+    spaces = [chr(i) for i in range(0x110000) if chr(i).isspace()]
+    texts = [f"{s}a{s}b{s}" for s in [*spaces, "\u200b", "\x00", "".join(spaces)]]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_ws("t"), remove_ws("t")).collect()
+    assert [tuple(r) for r in found] == [(t, t.strip(), "".join(t.split())) for t in texts]
