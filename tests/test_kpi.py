@@ -7,7 +7,8 @@ import pytest
 from calls_fixture import rows
 from switchyard.config import Rules
 from switchyard.operators import audit, kpi
-from switchyard.operators.calls import raw_calls, tag_calls
+from switchyard.operators.calls import project_clean, raw_calls, tag_calls
+from switchyard.plans.cleaning import CallCleaning
 from switchyard.sources.lookups import load_lookups
 from switchyard.sources.tables import Tables
 
@@ -143,3 +144,19 @@ def test_rule_breakdowns(spark, small):
     removed = spark.createDataFrame([("s00_2026-03-03", True), ("s00_2026-03-03", False)], "batch_id string, conflict boolean")
     found = values(audit.rule_breakdowns(tagged, removed).where("rule in ('QT-01', 'QT-05', 'QT-06')"), "rule", "dimension", "value", "n")
     assert found == {("QT-01", "conflicts", "", 1), ("QT-05", "column", "hold_s", 1), ("QT-06", "longest_talk", "", 9000)}
+
+
+def test_call_volume_parses_start_times_once_and_no_notes(spark, small):
+    volume = audit.agent_call_volume(CallCleaning(Tables(spark, small)).clean())
+    plan = volume._jdf.queryExecution().optimizedPlan().toString()
+    assert "nfc(" not in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "started_at" in line]
+
+
+def test_undated_calls_have_no_volume(spark, small):
+    calls = raw_calls(rows(spark, {}, {"started_at": "soon"}, {"started_at": ""}))
+    clean = project_clean(tag_calls(calls, load_lookups(Tables(spark, small))))
+    for counted, column in ((audit.agent_call_volume(clean), "originals"), (audit.hourly_call_volume(clean), "originals"),
+                            (kpi.total_calls(clean), "total_calls")):
+        assert [r[column] for r in counted.collect()] == [1]
+    assert audit.daily_project_slice(clean).count() == 1
