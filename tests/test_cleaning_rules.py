@@ -19,7 +19,7 @@ from switchyard.functions.text import remove_ws, strip_ws
 from switchyard.plans.cleaning import CallCleaning
 from switchyard.sources.files import MissingColumnsError
 from switchyard.sources.lookups import LookupKeyError, load_lookups
-from switchyard.sources.tables import Tables
+from switchyard.sources.tables import CALL_LOG_COLUMNS, Tables
 
 
 @pytest.fixture(scope="module")
@@ -185,3 +185,12 @@ def test_white_space_is_that_of_python(spark):
     texts = [f"{s}a{s}b{s}" for s in [*spaces, "\u200b", "\x00", "".join(spaces)]]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_ws("t"), remove_ws("t")).collect()
     assert [tuple(r) for r in found] == [(t, t.strip(), "".join(t.split())) for t in texts]
+
+
+def test_many_repeated_ids_are_grouped_once(spark):
+    # Made-up IDs, each seen twice in its file.
+    calls = spark.range(500_000).selectExpr("'s00_2026-03-03' batch_id", "id src_row", "concat('CG', id div 2) call_id",
+                                            *[f"'' {c}" for c in CALL_LOG_COLUMNS[1:]])
+    kept = Deduplication(calls).kept()
+    assert "Aggregate" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert kept.agg(F.count("*"), F.sum(F.col("src_row") % 2)).first()[:] == (250_000, 0)
