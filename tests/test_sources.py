@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from switchyard.sources.files import MissingColumnsError, day_paths, days_without_file, export_files, read_batches, read_lines, split_lines
+from switchyard.sources.files import MissingColumnsError, day_paths, days_without_file, export_cells, export_files, read_batches, read_lines, split_lines
 from switchyard.sources.tables import CALL_LOG_COLUMNS
 
 HEADER = ",".join(CALL_LOG_COLUMNS)
@@ -79,3 +79,10 @@ def test_every_line_end_splits(spark):
     files = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "file_name string, content string")
     got = sorted((int(r.file_name), r.line_no, r.text) for r in split_lines(files).collect())
     assert got == [(i, n, line) for i, t in enumerate(texts) for n, line in enumerate((t or "").splitlines(), 1)]
+
+
+def test_export_records_are_not_taken_for_malformed(spark, scratch):
+    # Spark raises and catches an error for each malformed record, which takes far longer than reading it.
+    write(f"{scratch}/call_log_s00_2026-03-03.csv", [HEADER, ",".join(CALL_LOG_COLUMNS)])
+    strict = export_cells(spark.read).option("mode", "FAILFAST").csv(scratch)
+    assert [r[:14] for r in strict.drop("_unread").collect()] == [CALL_LOG_COLUMNS] * 2
