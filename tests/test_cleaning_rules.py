@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from calls_fixture import rows
 from switchyard.operators.calls import (
+    HEAD_FLAGS,
+    TAIL_FLAGS,
     Deduplication,
+    has_token,
     raw_calls,
     tag_calls,
     with_durations,
@@ -194,3 +197,10 @@ def test_many_repeated_ids_are_grouped_once(spark):
     kept = Deduplication(calls).kept()
     assert "Aggregate" not in kept._jdf.queryExecution().optimizedPlan().toString()
     assert kept.agg(F.count("*"), F.sum(F.col("src_row") % 2)).first()[:] == (250_000, 0)
+
+
+def test_a_token_is_told_from_its_own_column(spark, small):
+    tagged = CallCleaning(Tables(spark, small)).tagged_all()
+    names = [*HEAD_FLAGS, *TAIL_FLAGS, "QT-08", "QT-08:DINH_DANG", "QT-08:NOI_DE_XUAT", "QT-08:NGOAI_DS", "QT-09:HOP_LE", "QT-09:GAN_CO"]
+    differing = tagged.agg(*[F.count_if(~has_token(t).eqNullSafe(F.array_contains("rules", t))) for t in names]).first()
+    assert set(differing) == {0}
