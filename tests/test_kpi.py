@@ -8,6 +8,7 @@ from calls_fixture import rows
 from switchyard.config import Rules
 from switchyard.operators import audit, kpi
 from switchyard.operators.calls import project_clean, raw_calls, tag_calls
+from switchyard.plans import queries
 from switchyard.plans.cleaning import CallCleaning
 from switchyard.sources.lookups import load_lookups
 from switchyard.sources.tables import Tables
@@ -160,3 +161,7 @@ def test_undated_calls_have_no_volume(spark, small):
                             (kpi.total_calls(clean), "total_calls")):
         assert [r[column] for r in counted.collect()] == [1]
     assert audit.daily_project_slice(clean).count() == 1
+
+
+def test_rule_breakdowns_compose_no_notes(spark, small):
+    assert "nfc(" not in queries.rule_breakdowns(spark, small)._jdf.queryExecution().optimizedPlan().toString()
