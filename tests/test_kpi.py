@@ -10,6 +10,7 @@ from switchyard.operators import audit, kpi
 from switchyard.operators.calls import project_clean, raw_calls, tag_calls
 from switchyard.plans import queries
 from switchyard.plans.cleaning import CallCleaning
+from switchyard.plans.scorecard import Kpis
 from switchyard.sources.lookups import load_lookups
 from switchyard.sources.tables import Tables
 
@@ -163,5 +164,12 @@ def test_undated_calls_have_no_volume(spark, small):
     assert audit.daily_project_slice(clean).count() == 1
 
 
+def test_facts_parse_start_times_once_and_build_no_rule_trail(spark, small):
+    facts = Kpis(Tables(spark, small), shared=False).facts.where("presence_min > 0")
+    plan = facts._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "started_at" in line]
+    assert "CHUA-CO-QT" not in plan
+
+
 def test_rule_breakdowns_compose_no_notes(spark, small):
     assert "nfc(" not in queries.rule_breakdowns(spark, small)._jdf.queryExecution().optimizedPlan().toString()
