@@ -171,5 +171,10 @@ def test_facts_parse_start_times_once_and_build_no_rule_trail(spark, small):
     assert "CHUA-CO-QT" not in plan
 
 
+def test_login_rate_reads_no_calls(spark, small):
+    plan = queries.kpi_login_rate(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "ts" in plan and "started_at" not in plan and "call_id" not in plan
+
+
 def test_rule_breakdowns_compose_no_notes(spark, small):
     assert "nfc(" not in queries.rule_breakdowns(spark, small)._jdf.queryExecution().optimizedPlan().toString()
