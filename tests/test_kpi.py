@@ -1,8 +1,10 @@
 """KPI formulas and bands on hand-made facts. All people, shifts and calls are made up for the tests."""
 
 import datetime as dt
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from calls_fixture import rows
 from switchyard.config import Rules
@@ -178,3 +180,37 @@ def test_login_rate_reads_no_calls(spark, small):
 
 def test_rule_breakdowns_compose_no_notes(spark, small):
     assert "nfc(" not in queries.rule_breakdowns(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sums_of_calls_give_the_same_kpis(spark, calls, windows, login, staff):
+    # Made-up calls, of which one has no date.
+    dated = calls.withColumns({"call_date": F.col("shift_date"), "direction": F.lit("IN"), "status": F.lit("CONNECTED")})
+    clean = dated.unionByName(dated.where("employee_id = 'A'").limit(1).withColumns({"shift_date": F.lit(None).cast("date"), "call_date": F.lit(None).cast("date")}))
+    sums = kpi.call_sums(clean)
+    assert sums.count() == 4
+    presence = spark.createDataFrame([("A", DAY, "S1", 470.0)], f"{KEY}, presence_min double")
+    for metric in (lambda c: kpi.agent_day_facts(c, windows, presence, login), lambda c: kpi.close_rate(c, staff), kpi.aht, kpi.answer_rate):
+        assert metric(sums).dtypes == metric(clean).dtypes
+        assert sorted(map(str, metric(sums).collect())) == sorted(map(str, metric(clean).collect()))
+
+
+def test_combined_kpis_go_through_the_calls_once(spark, small):
+    kpis = Kpis(Tables(spark, small))
+    written = kpis.calls
+    assert written.columns == [*kpi.SUM_KEYS, *kpi.SUMS]
+    clean = CallCleaning(Tables(spark, small)).clean(kpi.CALL_COLUMNS)
+    assert written.exceptAll(kpi.call_sums(clean)).count() == 0 and written.count() == kpi.call_sums(clean).count()
+    assert "call_id" not in kpis.scorecard()._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_row_loop_of_call_sums_is_small_enough_to_be_compiled(spark, small, capsys):
+    """The JVM leaves methods of more than 8,000 bytes uncompiled, which makes every row many times slower."""
+    sums = kpi.call_sums(CallCleaning(Tables(spark, small)).clean_by_text(kpi.CALL_COLUMNS))
+    # Adaptive plans generate their code only as they run.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sums.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
